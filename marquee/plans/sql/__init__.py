@@ -46,7 +46,10 @@ def statement(name: str) -> str:
     if not deps:
         return _body(name)
     ctes = ",\n".join(f"{d} AS (\n{_body(d)}\n)" for d in deps)
-    return f"WITH {ctes}\n{_body(name)}"
+    body = _body(name)
+    if body[:5].upper() == "WITH ":
+        return f"WITH {ctes},\n{body[5:]}"
+    return f"WITH {ctes}\n{body}"
 
 
 def available() -> list[str]:
