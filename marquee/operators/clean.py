@@ -27,14 +27,14 @@ FILE_ORDER = ("source_file", "line_no")
 MIN_AMOUNT = 100000.0
 
 
-def parse_movie_lines(raw: DataFrame) -> DataFrame:
+def parse_movie_lines(raw: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Type the raw feed: amounts as double (junk is 0), dates as date (or null).
 
     ``id`` and ``title`` stay as delivered text; ``source_file`` and ``line_no``
-    are kept for file order.
+    are kept for file order, and ``carry`` columns pass through.
     """
     return raw.select(
-        "source_file", "line_no", "id", "title",
+        *carry, "source_file", "line_no", "id", "title",
         parse_release_date("release_date").alias("release_date"),
         parse_amount("budget").alias("budget"),
         parse_amount("revenue").alias("revenue"),

@@ -246,3 +246,144 @@ def repair_language_names(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = read_raw(spark, data_dir)
     items = model.repaired_language_items(raw.movie_attributes, raw.language_codes)
     return items.select("iso_639_1", "raw_name", "name").distinct()
+
+
+# --- loading --------------------------------------------------------------------
+
+#: Feed files dated before this day form the "earlier" batch in the merge demos.
+SPLIT_DAY = "2024-07-01"
+
+
+def _split_feed(raw_movies: DataFrame):
+    from marquee.plans.incremental import delivery_date
+    day = delivery_date()
+    return (raw_movies.where(day < F.lit(SPLIT_DAY).cast("date")),
+            raw_movies.where(day >= F.lit(SPLIT_DAY).cast("date")))
+
+
+def upsert_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the movies cleaned from the later feed files into the table cleaned
+    from the earlier ones, as a new table version."""
+    from marquee.operators.load import upsert
+    from marquee.sources.versioned import read_current, write_version
+    from marquee.schemas import CLEAN_MOVIES
+    apply_recommended_conf(spark)
+    raw = read_raw(spark, data_dir)
+    early, late = _split_feed(raw.movies_raw)
+    root = new_run_dir(spark, "upsert_movies") + "/movies"
+    write_version(cleaning.clean_movies(early, raw.date_hits, raw.money_batches), root)
+    updates = cleaning.clean_movies(late, raw.date_hits, raw.money_batches)
+    write_version(upsert(read_current(spark, root, CLEAN_MOVIES), updates, ["id"]), root)
+    return read_current(spark, root, CLEAN_MOVIES)
+
+
+def _counts(tables: dict[str, DataFrame]) -> DataFrame:
+    return jobs.star_counts(tables)
+
+
+def load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the star into an empty warehouse twice; row counts after the second load."""
+    from marquee.operators.load import load_warehouse as load
+    star = _star(spark, data_dir)
+    root = new_run_dir(spark, "load_warehouse")
+    load(star, root, mode="upsert")
+    return _counts(load(star, root, mode="upsert"))
+
+
+def replace_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace a warehouse holding an older star (from the earlier feed files) with
+    the current star, twice; row counts after the reload."""
+    from marquee.operators.load import load_warehouse as load
+    apply_recommended_conf(spark)
+    raw = read_raw(spark, data_dir)
+    early, _ = _split_feed(raw.movies_raw)
+    root = new_run_dir(spark, "replace_warehouse")
+    older = read_raw(spark, data_dir).__class__(
+        early, raw.movie_attributes, raw.rating_docs, raw.money_batches, raw.date_hits, raw.language_codes)
+    cleaned = jobs.clean_all(older, f"{root}/older/cleaned")
+    load(jobs.build_star(cleaned, raw.language_codes, f"{root}/older/star"), f"{root}/warehouse", mode="upsert")
+    star = _star(spark, data_dir)
+    load(star, f"{root}/warehouse", mode="replace")
+    return _counts(load(star, f"{root}/warehouse", mode="replace"))
+
+
+def export_star_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export every star table to its own CSV folder and read each back with its schema."""
+    from marquee.schemas import STAR_SPECS
+    from marquee.sources.files import read_csv, write_csv
+    star = _star(spark, data_dir)
+    root = new_run_dir(spark, "export_star_csv")
+    back = {}
+    for name, df in star.items():
+        write_csv(df, f"{root}/{name}")
+        back[name] = read_csv(spark, f"{root}/{name}", STAR_SPECS[name].schema)
+    return _counts(back)
+
+
+def _derby(spark: SparkSession, name: str):
+    """An in-memory Derby database inside this Spark JVM (local sessions and tests)."""
+    import uuid
+
+    from marquee.sources.jdbc import JdbcTarget
+    url = f"jdbc:derby:memory:{name}_{uuid.uuid4().hex[:8]};create=true"
+    return JdbcTarget(spark, url, {"driver": "org.apache.derby.jdbc.EmbeddedDriver"})
+
+
+def _jdbc_counts(target, names) -> DataFrame:
+    return _counts({n: target.read(n) for n in names})
+
+
+def jdbc_upsert_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Create the warehouse tables in a JDBC database, merge the star into them
+    twice (stage, merge, drop stage) and count the rows read back."""
+    from marquee.schemas import LOAD_ORDER
+    from marquee.sources.jdbc import create_warehouse_tables, upsert_warehouse
+    star = _star(spark, data_dir)
+    target = _derby(spark, "warehouse")
+    create_warehouse_tables(target)
+    upsert_warehouse(target, star)
+    upsert_warehouse(target, star)
+    return _jdbc_counts(target, LOAD_ORDER)
+
+
+def transform_and_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the cleaned layer written by the cleaning job, build the star, turn NaN
+    into null, and merge every table into the JDBC warehouse."""
+    from marquee.plans.transform import transform_and_export as run
+    from marquee.schemas import LOAD_ORDER
+    apply_recommended_conf(spark)
+    root = new_run_dir(spark, "transform_and_export")
+    raw = read_raw(spark, data_dir)
+    jobs.clean_all(raw, f"{root}/cleaned")
+    target = _derby(spark, "warehouse")
+    run(spark, f"{root}/cleaned", raw.language_codes, f"{root}/star", target)
+    run(spark, f"{root}/cleaned", raw.language_codes, f"{root}/star2", target)
+    return _jdbc_counts(target, LOAD_ORDER)
+
+
+def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the feed's deliveries in two runs (to the split day, then the rest)."""
+    import datetime as dt
+
+    from marquee.plans import incremental
+    apply_recommended_conf(spark)
+    raw = read_raw(spark, data_dir)
+    root = new_run_dir(spark, "incremental")
+    first = dt.date.fromisoformat(SPLIT_DAY) - dt.timedelta(days=1)
+    incremental.incremental_load(spark, raw.movies_raw, raw.date_hits, raw.money_batches, root, upto=first)
+    return incremental.incremental_load(spark, raw.movies_raw, raw.date_hits, raw.money_batches, root)
+
+
+def incremental_genre_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily genre keys over two runs: ids from the first run never change."""
+    import datetime as dt
+
+    from marquee.plans import incremental
+    apply_recommended_conf(spark)
+    raw = read_raw(spark, data_dir)
+    root = new_run_dir(spark, "incremental")
+    first = dt.date.fromisoformat(SPLIT_DAY) - dt.timedelta(days=1)
+    for upto in (first, None):
+        incremental.incremental_load(spark, raw.movies_raw, raw.date_hits, raw.money_batches, root, upto=upto)
+        keys = incremental.incremental_genre_keys(spark, raw.movie_attributes, root, upto=upto)
+    return keys

@@ -6,6 +6,7 @@ feeds the cleaned table, the quarantine of removed lines and the profiles.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -44,12 +45,20 @@ class MovieStages:
     kept: DataFrame          # both amounts at least the minimum
 
 
-def movie_stages(movies_raw: DataFrame, date_hits: DataFrame, money_batches: DataFrame) -> MovieStages:
-    parsed = parse_movie_lines(movies_raw)
-    by_id = keep_first(parsed, ["id"])
-    by_title = keep_first(by_id, ["title"])
+def movie_stages(movies_raw: DataFrame, date_hits: DataFrame, money_batches: DataFrame,
+                 per: Sequence[str] = ()) -> MovieStages:
+    """Build every stage of the movie cleaning.
+
+    ``per`` names columns of ``movies_raw`` (such as a delivery date) that split
+    the feed into parts cleaned independently of each other: deduplication and
+    "one row per id" then hold within each part.  Lookups are shared.
+    """
+    per = list(per)
+    parsed = parse_movie_lines(movies_raw, carry=per)
+    by_id = keep_first(parsed, [*per, "id"])
+    by_title = keep_first(by_id, [*per, "title"])
     # Distinct id texts can name the same number ("7" and "07"): keep the first.
-    valid = keep_first(validate_movies(by_title), ["id"])
+    valid = keep_first(validate_movies(by_title), [*per, "id"])
 
     # Only undated movies look up a date; dated ones skip the join entirely.
     undated = valid.where(F.col("release_date").isNull())
