@@ -66,25 +66,36 @@ def read_movie_csv(spark: SparkSession, folder: str) -> DataFrame:
 def read_money_batches_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Cached money answers from ``batch_<n>.csv`` files as one typed table.
 
-    One scan of the folder.  Lines with more fields than the header and lines
-    that do not parse are skipped; a file holding bytes that are not valid
-    UTF-8 is skipped whole and logged.  ``batch_no`` comes from the file name
-    and ``line_no`` from the line's position in its file.
+    One scan of the folder.  Lines with more fields than the header, and
+    lines whose id, date or amounts do not parse, are skipped; a file holding
+    bytes that are not valid UTF-8 is skipped whole.  ``batch_no`` comes from
+    the file name and ``line_no`` from the line's position in its file.
+
+    Fields are read as text into one more column than the header has (an
+    overflow column that must stay null) and typed afterwards, so a short or
+    malformed line is told apart from a missing value.
     """
-    schema = T.StructType(MONEY_CSV.fields + [
-        T.StructField("_extra", T.StringType()), T.StructField("_corrupt", T.StringType())])
-    df = (spark.read.schema(schema).options(**CSV_OPTIONS)
-          .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", "_corrupt")
-          .option("pathGlobFilter", "batch_*.csv")
-          .option("dateFormat", "yyyy-MM-dd").csv(folder))
+    text = T.StructType([T.StructField(f.name, T.StringType()) for f in MONEY_CSV.fields]
+                        + [T.StructField("_extra", T.StringType())])
+    df = (spark.read.schema(text).options(**CSV_OPTIONS).option("mode", "PERMISSIVE")
+          .option("pathGlobFilter", "batch_*.csv").csv(folder))
     df = df.withColumn("_file", F.col("_metadata.file_name"))
-    text_cols = ["title", "_extra", "_corrupt"]
-    invalid = F.lit(False)
-    for c in text_cols:
-        invalid = invalid | (F.col(c).isNotNull() & ~F.is_valid_utf8(F.col(c)))
-    df = df.withColumn("_bad_file", F.max(invalid).over(_by_file(df, "_file")))
+    undecodable = F.lit(False)
+    for c in text.fieldNames():
+        undecodable = undecodable | (F.col(c).isNotNull() & (~F.is_valid_utf8(F.col(c)) | F.col(c).contains("\ufffd")))
+    df = df.withColumn("_bad_file", F.max(undecodable).over(_by_file(df, "_file")))
     df = _line_numbers(df, "_file", "line_no")
-    good = df.where(~F.col("_bad_file") & F.col("_extra").isNull() & F.col("_corrupt").isNull())
+    typed = df.select(
+        "_file", "line_no", "_bad_file", "_extra",
+        *[F.col(c).alias(f"_t_{c}") for c in MONEY_CSV.fieldNames()],
+        F.col("id").try_cast("long").alias("id"), F.col("title"),
+        F.try_to_date(F.col("release_date"), "yyyy-MM-dd").alias("release_date"),
+        F.col("budget").try_cast("double").alias("budget"),
+        F.col("revenue").try_cast("double").alias("revenue"))
+    parsed_ok = F.lit(True)
+    for c in ("id", "release_date", "budget", "revenue"):
+        parsed_ok = parsed_ok & (F.col(f"_t_{c}").isNull() | F.col(c).isNotNull())
+    good = typed.where(~F.col("_bad_file") & F.col("_extra").isNull() & parsed_ok)
     return good.select(
         *MONEY_CSV.fieldNames(),
         F.regexp_extract("_file", r"^batch_([0-9]+)\.csv$", 1).cast("long").alias("batch_no"),
