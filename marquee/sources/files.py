@@ -25,12 +25,18 @@ CSV_OPTIONS = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "",
-    "emptyValue": "",
     "encoding": "UTF-8",
     "multiLine": "false",
 }
 
+#: Reading: an unquoted empty field comes back from the parser as its null
+#: marker, a quoted ``""`` as empty text; a marker that never occurs in text
+#: keeps the two apart.
+READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\u0000", "emptyValue": ""}
+
+#: Writing: null as an empty unquoted field, empty text as ``""``.
+WRITE_OPTIONS = {**CSV_OPTIONS, "nullValue": "", "emptyValue": '""'}
+
 _TEXT = T.StructType([T.StructField(c, T.StringType()) for c in MOVIE_TEXT_COLUMNS])
 
 
@@ -57,7 +63,7 @@ def read_movie_csv(spark: SparkSession, folder: str) -> DataFrame:
     Values are kept exactly: spaces, empty text (quoted ``""``) versus null
     (an empty unquoted field), and Unicode form.
     """
-    df = spark.read.schema(_TEXT).options(**CSV_OPTIONS).csv(folder)
+    df = spark.read.schema(_TEXT).options(**READ_OPTIONS).csv(folder)
     df = df.withColumn("source_file", F.col("_metadata.file_name"))
     df = _line_numbers(df, "source_file", "line_no")
     return df.select("source_file", "line_no", *MOVIE_TEXT_COLUMNS)
@@ -77,7 +83,7 @@ def read_money_batches_csv(spark: SparkSession, folder: str) -> DataFrame:
     """
     text = T.StructType([T.StructField(f.name, T.StringType()) for f in MONEY_CSV.fields]
                         + [T.StructField("_extra", T.StringType())])
-    df = (spark.read.schema(text).options(**CSV_OPTIONS).option("mode", "PERMISSIVE")
+    df = (spark.read.schema(text).options(**READ_OPTIONS).option("mode", "PERMISSIVE")
           .option("pathGlobFilter", "batch_*.csv").csv(folder))
     df = df.withColumn("_file", F.col("_metadata.file_name"))
     undecodable = F.lit(False)
@@ -122,11 +128,11 @@ def read_ratings_json(spark: SparkSession, path: str) -> DataFrame:
 def write_csv(df: DataFrame, path: str) -> None:
     """Write ``df`` as a CSV folder with a header (UTF-8, no byte-order mark),
     replacing an earlier export.  Dates are ``yyyy-MM-dd``; spaces are kept."""
-    (df.write.mode("overwrite").options(**CSV_OPTIONS)
+    (df.write.mode("overwrite").options(**WRITE_OPTIONS)
      .option("dateFormat", "yyyy-MM-dd").option("quoteAll", "false").csv(path))
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a CSV folder written by :func:`write_csv` back with ``schema``."""
-    return (spark.read.schema(schema).options(**CSV_OPTIONS)
+    return (spark.read.schema(schema).options(**READ_OPTIONS)
             .option("dateFormat", "yyyy-MM-dd").option("mode", "FAILFAST").csv(path))

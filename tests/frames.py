@@ -14,6 +14,8 @@ def _norm(v):
     """A comparable plain value: NaN as 'NaN', missing as None, times as UTC text."""
     if v is None or v is pd.NaT:
         return None
+    if hasattr(v, "asDict"):
+        v = v.asDict(recursive=False)
     if isinstance(v, (np.ndarray, list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dict):

@@ -23,8 +23,13 @@ CHECKED = [
     "boxplot_stats", "null_profile", "zero_profile", "duplicate_profile", "retention_profile",
     "rejected_rows", "title_dedup_losses", "incomplete_movies", "resolve_release_dates",
     "pending_date_lookups", "list_name_conflicts", "repair_language_names",
+    "upsert_movies", "incremental_load", "incremental_genre_keys",
 ]
 
+#: Loading and export queries report the star's row counts after their round trip.
+STAR_COUNTS = ["load_warehouse", "replace_warehouse", "export_star_csv", "jdbc_upsert_warehouse",
+               "transform_and_export"]
+
 
 @pytest.fixture(scope="module")
 def duck(sf_dir):
@@ -43,6 +48,14 @@ def test_matches_sql(name, spark, sf_dir, duck):
     assert_same_rows(df.columns, [tuple(r) for r in df.collect()], [d[0] for d in cur.description], expected)
 
 
+@pytest.mark.parametrize("name", STAR_COUNTS)
+def test_round_trips_keep_star_counts(name, spark, sf_dir, duck):
+    df = getattr(catalog, name)(spark, sf_dir)
+    cur = duck.execute(statement("build_star"))
+    expected = cur.fetchall()
+    assert_same_rows(df.columns, [tuple(r) for r in df.collect()], [d[0] for d in cur.description], expected)
+
+
 def test_approx_company_counts_within_five_percent(spark, sf_dir, duck):
     approx = getattr(catalog, "approx_company_movie_counts")(spark, sf_dir).toPandas()
     exact = duck.execute(statement("approx_company_movie_counts")).df()
