@@ -58,7 +58,10 @@ def movie_stages(movies_raw: DataFrame, date_hits: DataFrame, money_batches: Dat
     by_id = keep_first(parsed, [*per, "id"])
     by_title = keep_first(by_id, [*per, "title"])
     # Distinct id texts can name the same number ("7" and "07"): keep the first.
-    valid = keep_first(validate_movies(by_title), [*per, "id"])
+    # The deduplicated movies feed several branches below (dated or not,
+    # money known or not); checkpointing them once keeps the raw feed from
+    # being read and deduplicated again for every branch.
+    valid = keep_first(validate_movies(by_title), [*per, "id"]).checkpoint(eager=True)
 
     # Only undated movies look up a date; dated ones skip the join entirely.
     undated = valid.where(F.col("release_date").isNull())
