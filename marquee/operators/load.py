@@ -10,7 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.schemas import LOAD_ORDER, STAR_SPECS, TableSpec
+from marquee.schemas import LOAD_LEVELS, STAR_SPECS, TableSpec
+from marquee.session import run_together
 from marquee.sources.versioned import read_current, write_version
 
 log = logging.getLogger(__name__)
@@ -68,31 +69,34 @@ def key_violations(df: DataFrame, spec: TableSpec, parents: dict[str, DataFrame]
 
 def load_warehouse(tables: dict[str, DataFrame], root: str, mode: str = "upsert",
                    specs: dict[str, TableSpec] | None = None,
-                   order: Sequence[str] = LOAD_ORDER) -> dict[str, DataFrame]:
+                   levels: Sequence[Sequence[str]] = LOAD_LEVELS) -> dict[str, DataFrame]:
     """Load star tables into the versioned warehouse below ``root``.
 
-    ``upsert`` merges each table on its primary key, parents first; ``replace``
-    first empties children before parents, then writes every table whole,
-    parents first.  Each incoming table is checked against its keys (and its
-    parents as they will be after the load); any violation raises
-    :class:`KeyViolation` before that table is written.  Returns the current
-    tables after the load.
+    ``levels`` groups the tables so that parents come in earlier groups; the
+    tables of one group are loaded at the same time.  ``upsert`` merges each
+    table on its primary key; ``replace`` first empties children before
+    parents, then writes every table whole, parents first.  Each incoming
+    table is checked against its keys (and its parents as they are after
+    their load); any violation raises :class:`KeyViolation` before that table
+    is written.  Returns the current tables after the load.
     """
     if mode not in ("upsert", "replace"):
         raise ValueError(f"unknown load mode {mode!r}")
     specs = specs or STAR_SPECS
     spark = next(iter(tables.values())).sparkSession
+    order = [name for level in levels for name in level]
     path = {name: f"{root.rstrip('/')}/{name}" for name in order}
     if mode == "replace":
-        for name in reversed(order):
-            write_version(spark.createDataFrame([], specs[name].schema), path[name])
+        for level in reversed(levels):
+            run_together([lambda n=name: write_version(spark.createDataFrame([], specs[n].schema), path[n])
+                          for name in level])
     current: dict[str, DataFrame] = {}
-    for name in order:
+
+    def load_one(name: str) -> DataFrame:
         spec = specs[name]
         incoming = tables[name].select(*spec.columns)
         if mode == "upsert":
-            target = read_current(spark, path[name], spec.schema)
-            new = upsert(target, incoming, spec.key)
+            new = upsert(read_current(spark, path[name], spec.schema), incoming, spec.key)
         else:
             new = incoming
         # Target rows already satisfy the keys, so checking the incoming rows
@@ -101,8 +105,12 @@ def load_warehouse(tables: dict[str, DataFrame], root: str, mode: str = "upsert"
         if bad:
             raise KeyViolation(f"{name}: {bad}")
         write_version(new, path[name])
-        current[name] = read_current(spark, path[name], spec.schema)
         log.info("loaded %s (%s)", name, mode)
+        return read_current(spark, path[name], spec.schema)
+
+    for level in levels:
+        for name, df in zip(level, run_together([lambda n=name: load_one(n) for name in level])):
+            current[name] = df
     return current
 
 

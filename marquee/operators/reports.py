@@ -93,6 +93,21 @@ def genre_performance(star: Star) -> DataFrame:
             .orderBy(F.desc("total_revenue"), "genre_name"))
 
 
+def language_performance(star: Star) -> DataFrame:
+    """Movies, revenue and mean rating (2 places) per spoken language, highest revenue first.
+
+    A movie counts once for each of its languages, with its whole revenue.
+    """
+    per_language = (star["br_movie_languages"].join(_rated_movies(star), "movie_id", "inner")
+                    .groupBy("iso_639_1")
+                    .agg(F.count(F.lit(1)).alias("num_movies"), F.sum("revenue").alias("total_revenue"),
+                         F.avg("avg_rating").alias("avg_rating")))
+    return (per_language.join(star["dim_spoken_language"], "iso_639_1", "inner")
+            .select("iso_639_1", F.col("name").alias("language_name"), F.col("num_movies").cast("long"),
+                    "total_revenue", _round2(F.col("avg_rating")).alias("avg_rating"))
+            .orderBy(F.desc("total_revenue"), "iso_639_1"))
+
+
 def avg_rating_by_year(star: Star) -> DataFrame:
     rated = star["fact_movies"].join(star["dim_ratings"].select("id", "avg_rating"), "id", "inner")
     return (rated.join(star["dim_date"].select("date_id", "year"), "date_id", "inner")

@@ -123,6 +123,7 @@ revenue_by_month = _report(reports.revenue_by_month)
 company_success = _report(reports.company_success)
 genre_performance = _report(reports.genre_performance)
 avg_rating_by_year = _report(reports.avg_rating_by_year)
+language_performance = _report(reports.language_performance)
 genre_year_trend = _report(reports.genre_year_trend)
 kpi_summary = _report(reports.kpi_summary)
 revenue_drilldown = _report(reports.revenue_drilldown)
@@ -221,9 +222,12 @@ def quarantine_movie_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = read_raw(spark, data_dir)
     s = cleaning.movie_stages(raw.movies_raw, raw.date_hits, raw.money_batches)
     root = new_run_dir(spark, "quarantine")
-    jobs.write_table(cleaning.clean_movies(raw.movies_raw, raw.date_hits, raw.money_batches),
-                     f"{root}/movies")
-    return jobs.write_table(cleaning.quarantine(s, raw.movies_raw), f"{root}/movies_quarantine")
+    from marquee.schemas import CLEAN_MOVIES, conform
+    _, out = jobs.run_together([
+        lambda: jobs.write_table(conform(s.kept, CLEAN_MOVIES), f"{root}/movies"),
+        lambda: jobs.write_table(cleaning.quarantine(s, raw.movies_raw), f"{root}/movies_quarantine"),
+    ])
+    return out
 
 
 def resolve_release_dates(spark: SparkSession, data_dir: str) -> DataFrame:

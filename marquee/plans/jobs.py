@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from marquee.plans.cleaning import clean_attributes, clean_movies, clean_ratings
 from marquee.operators.model import build_star_tables
-from marquee.schemas import LOAD_ORDER
-from marquee.session import apply_recommended_conf, new_run_dir
+from marquee.schemas import LOAD_LEVELS, LOAD_ORDER
+from marquee.session import apply_recommended_conf, new_run_dir, run_together
 from marquee.sources.tables import RawTables, read_raw, table_path
 
 log = logging.getLogger(__name__)
@@ -43,8 +43,11 @@ def clean_all(raw: RawTables, out_dir: str) -> CleanedLayer:
     movies = write_table(clean_movies(raw.movies_raw, raw.date_hits, raw.money_batches),
                          f"{out_dir}/movies")
     ids = movies.select("id")
-    attributes = write_table(clean_attributes(raw.movie_attributes, ids), f"{out_dir}/attributes")
-    ratings = write_table(clean_ratings(raw.rating_docs, ids), f"{out_dir}/ratings")
+    attributes, ratings = run_together([
+        lambda: write_table(clean_attributes(raw.movie_attributes, ids), f"{out_dir}/attributes"),
+        lambda: write_table(clean_ratings(raw.rating_docs, ids), f"{out_dir}/ratings"),
+    ])
+    log.info("cleaned layer written to %s", out_dir)
     return CleanedLayer(movies, attributes, ratings)
 
 
@@ -67,9 +70,8 @@ def build_star(cleaned: CleanedLayer, language_codes: DataFrame, out_dir: str) -
     ``out_dir``, parents first.  Returns the written tables."""
     spark = cleaned.movies.sparkSession
     lazy = build_star_tables(cleaned.movies, cleaned.attributes, cleaned.ratings, language_codes)
-    written: dict[str, DataFrame] = {}
-    for name in LOAD_ORDER:
-        written[name] = write_table(lazy[name], f"{out_dir}/{name}")
+    for level in LOAD_LEVELS:
+        run_together([lambda n=name: write_table(lazy[n], f"{out_dir}/{n}") for name in level])
     return {name: spark.read.parquet(f"{out_dir}/{name}") for name in LOAD_ORDER}
 
 

@@ -180,6 +180,15 @@ LOAD_ORDER = [
 ]
 
 
+#: Star tables grouped so that every table's parents are in an earlier group;
+#: tables of one group can be written at the same time.
+LOAD_LEVELS = [
+    ["dim_date", "dim_genre", "dim_production_company", "dim_production_countries", "dim_spoken_language"],
+    ["fact_movies"],
+    ["dim_ratings", "br_movie_genres", "br_movie_companies", "br_movie_countries", "br_movie_languages"],
+]
+
+
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Select the schema's columns in order, cast to the declared types."""
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])

@@ -8,6 +8,8 @@ a real cluster it lands on shared storage rather than a machine-local folder.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
 
@@ -58,3 +60,13 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
 def partitions(spark: SparkSession) -> int:
     """Number of partitions to use for range-partitioned work."""
     return max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
+
+
+def run_together(tasks: Sequence[Callable[[], object]]) -> list:
+    """Run independent Spark actions from several threads, so their jobs share the
+    cluster instead of queueing; the first error is raised after all finish."""
+    if len(tasks) <= 1:
+        return [t() for t in tasks]
+    with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
+        futures = [pool.submit(t) for t in tasks]
+        return [f.result() for f in futures]

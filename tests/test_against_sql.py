@@ -23,7 +23,8 @@ CHECKED = [
     "boxplot_stats", "null_profile", "zero_profile", "duplicate_profile", "retention_profile",
     "rejected_rows", "title_dedup_losses", "incomplete_movies", "resolve_release_dates",
     "pending_date_lookups", "list_name_conflicts", "repair_language_names",
-    "upsert_movies", "incremental_load", "incremental_genre_keys",
+    "upsert_movies", "incremental_load", "incremental_genre_keys", "check_constraints",
+    "quarantine_movie_rows", "language_performance",
 ]
 
 #: Loading and export queries report the star's row counts after their round trip.
@@ -63,3 +64,20 @@ def test_approx_company_counts_within_five_percent(spark, sf_dir, duck):
     assert len(merged) == len(exact) == len(approx)
     rel = (merged["approx_movies"] - merged["approx_movies_exact"]).abs() / merged["approx_movies_exact"]
     assert (rel <= 0.05).all()
+
+
+def test_approx_quartiles_within_one_percent_rank(spark, sf_dir, duck):
+    """Each approximate quartile is an observed value whose rank fits p within 1% of n."""
+    approx = {r.measure: r for r in catalog.approx_summary_measures(spark, sf_dir).collect()}
+    exact = {r[0]: r for r in duck.execute(statement("describe_measures")).fetchall()}
+    long_sql = statement("measures_long")
+    for measure, row in approx.items():
+        assert row["count"] == exact[measure][1]
+        n = row["count"]
+        for p, v in ((0.25, row.p25), (0.5, row.p50), (0.75, row.p75)):
+            below, upto, seen = duck.execute(
+                f"WITH m AS ({long_sql}) SELECT count(*) FILTER (WHERE value < ?), "
+                f"count(*) FILTER (WHERE value <= ?), count(*) FILTER (WHERE value = ?) "
+                f"FROM m WHERE measure = ? AND value IS NOT NULL", [v, v, v, measure]).fetchone()
+            assert seen > 0
+            assert below <= (p + 0.01) * n and upto >= (p - 0.01) * n
