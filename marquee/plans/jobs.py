@@ -47,7 +47,9 @@ def clean_all(raw: RawTables, out_dir: str) -> CleanedLayer:
         lambda: write_table(clean_attributes(raw.movie_attributes, ids), f"{out_dir}/attributes"),
         lambda: write_table(clean_ratings(raw.rating_docs, ids), f"{out_dir}/ratings"),
     ])
-    log.info("cleaned layer written to %s", out_dir)
+    for name, df in (("movies", movies), ("attributes", attributes), ("ratings", ratings)):
+        # Counting a written Parquet table reads only its footers.
+        log.info("cleaned %s: %d rows written to %s/%s", name, df.count(), out_dir, name)
     return CleanedLayer(movies, attributes, ratings)
 
 

@@ -119,3 +119,16 @@ def test_jdbc_stage_dropped_when_merge_fails(spark):
 def test_mysql_statement_text():
     sql = merge_statement(STAR_SPECS["dim_genre"], "temp_dim_genre", dialect="mysql")
     assert sql.startswith("INSERT INTO `dim_genre`") and "ON DUPLICATE KEY UPDATE `genre_name` = VALUES(`genre_name`)" in sql
+
+
+def test_csv_export_reads_back_exactly(spark):
+    from marquee.sources.files import read_csv, write_csv
+    star = _tiny_star(spark)
+    star["fact_movies"] = star["fact_movies"].unionByName(spark.createDataFrame(
+        [(3, ' "Quoted", spaced ', 20200101, 1.5, None), (4, "", None, 0.0, 2.0)],
+        star["fact_movies"].schema))
+    root = new_run_dir(spark, "csv-test")
+    for name, df in star.items():
+        write_csv(df, f"{root}/{name}")
+        back = read_csv(spark, f"{root}/{name}", STAR_SPECS[name].schema)
+        assert back.exceptAll(df).count() == 0 and df.exceptAll(back).count() == 0, name
