@@ -70,10 +70,18 @@ def ascii_digit_id(col: str | Column) -> Column:
     return F.when(is_ascii_digits(c), c.try_cast("long"))
 
 
-def split_tokens(col: str | Column) -> Column:
-    """Comma-separated names as an array: each token trimmed, empty ones dropped."""
-    tokens = F.transform(F.split(_c(col), ","), lambda t: F.regexp_replace(t, r"^\s+|\s+$", ""))
-    return F.filter(tokens, lambda t: t != "")
+def split_tokens(col: str | Column, trim: bool = True) -> Column:
+    """Comma-separated names as an array: each token trimmed, blank ones dropped.
+
+    ``trim=False`` keeps the spaces around names (so ``" Drama"`` and
+    ``"Drama"`` stay different) and still drops blank tokens.
+    """
+    def strip(t):
+        return F.regexp_replace(t, r"^\s+|\s+$", "")
+    tokens = F.split(_c(col), ",")
+    if trim:
+        return F.filter(F.transform(tokens, strip), lambda t: t != "")
+    return F.filter(tokens, lambda t: strip(t) != "")
 
 
 def parse_list(col: str | Column, items: T.ArrayType) -> Column:

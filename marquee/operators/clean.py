@@ -31,13 +31,17 @@ def parse_movie_lines(raw: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Type the raw feed: amounts as double (junk is 0), dates as date (or null).
 
     ``id`` and ``title`` stay as delivered text; ``source_file`` and ``line_no``
-    are kept for file order, and ``carry`` columns pass through.
+    are kept for file order, and ``carry`` columns pass through.  A feed
+    without a money column reads it as 0 (unknown).
     """
+    def money(c: str) -> Column:
+        return parse_amount(c) if c in raw.columns else F.lit(0.0)
+
     return raw.select(
         *carry, "source_file", "line_no", "id", "title",
         parse_release_date("release_date").alias("release_date"),
-        parse_amount("budget").alias("budget"),
-        parse_amount("revenue").alias("revenue"),
+        money("budget").alias("budget"),
+        money("revenue").alias("revenue"),
     )
 
 

@@ -46,17 +46,19 @@ class MovieStages:
 
 
 def movie_stages(movies_raw: DataFrame, date_hits: DataFrame, money_batches: DataFrame,
-                 per: Sequence[str] = ()) -> MovieStages:
+                 per: Sequence[str] = (), dedup_titles: bool = True) -> MovieStages:
     """Build every stage of the movie cleaning.
 
     ``per`` names columns of ``movies_raw`` (such as a delivery date) that split
     the feed into parts cleaned independently of each other: deduplication and
     "one row per id" then hold within each part.  Lookups are shared.
+    ``dedup_titles=False`` keeps movies that share a title with an earlier
+    line (remakes) instead of dropping them.
     """
     per = list(per)
     parsed = parse_movie_lines(movies_raw, carry=per)
     by_id = keep_first(parsed, [*per, "id"])
-    by_title = keep_first(by_id, [*per, "title"])
+    by_title = keep_first(by_id, [*per, "title"]) if dedup_titles else by_id
     # Distinct id texts can name the same number ("7" and "07"): keep the first.
     # The deduplicated movies feed several branches below (dated or not,
     # money known or not); checkpointing them once keeps the raw feed from

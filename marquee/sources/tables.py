@@ -38,3 +38,9 @@ class RawTables:
 def read_raw(spark: SparkSession, data_dir: str) -> RawTables:
     """All six raw tables from ``data_dir`` (``<name>.parquet`` each)."""
     return RawTables(**{name: read_table(spark, data_dir, name) for name in RAW_SCHEMAS})
+
+
+def register_views(tables: dict[str, DataFrame]) -> None:
+    """Expose tables (for example the star) to ad-hoc SQL under their own names."""
+    for name, df in tables.items():
+        df.createOrReplaceTempView(name)

@@ -47,12 +47,12 @@ def line_verdict() -> F.Column:
 
 def run_quarantine_stream(spark: SparkSession, landing: str, clean_out: str, quarantine_out: str,
                           checkpoint: str) -> None:
-    """Judge each arriving feed line: passing lines go to ``clean_out``, failing
+    """Check each arriving feed line: passing lines go to ``clean_out``, failing
     lines (with their reason) to ``quarantine_out``.  Both are Parquet file sinks,
     whose commit logs make a restart neither lose nor repeat a line."""
-    judged = _stream(spark, landing, MOVIES_RAW).withColumn("reason", line_verdict())
-    passing = judged.where(F.col("reason").isNull()).drop("reason")
-    failing = judged.where(F.col("reason").isNotNull()).select("source_file", "line_no", "id", "title", "reason")
+    checked = _stream(spark, landing, MOVIES_RAW).withColumn("reason", line_verdict())
+    passing = checked.where(F.col("reason").isNull()).drop("reason")
+    failing = checked.where(F.col("reason").isNotNull()).select("source_file", "line_no", "id", "title", "reason")
     queries = [
         passing.writeStream.format("parquet").option("checkpointLocation", f"{checkpoint}/clean")
         .trigger(availableNow=True).start(clean_out),

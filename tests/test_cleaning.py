@@ -122,3 +122,25 @@ def test_attributes_and_ratings_of_cleaned_movies(spark):
     ], RATING_DOCS)
     rows = clean_ratings(docs, ids).collect()
     assert len(rows) == 2
+
+
+def test_feed_without_money_columns_reads_them_as_unknown(spark):
+    from marquee.operators.clean import parse_movie_lines
+    f = feed(spark, [raw_line("f.csv", 2, "1", "A", "2001-01-01", "5", "6")]).drop("budget", "revenue")
+    (row,) = parse_movie_lines(f).collect()
+    assert (row.budget, row.revenue) == (0.0, 0.0)
+
+
+def test_title_dedup_can_be_turned_off(spark):
+    f = feed(spark, [
+        raw_line("f.csv", 2, "1", "Remade", "1960-01-01", "500000", "500000"),
+        raw_line("f.csv", 3, "2", "Remade", "2001-01-01", "500000", "500000"),
+    ])
+    st = movie_stages(f, hits(spark), money(spark), dedup_titles=False)
+    assert sorted(r.id for r in st.kept.collect()) == [1, 2]
+
+
+def test_views_for_ad_hoc_sql(spark):
+    from marquee.sources.tables import register_views
+    register_views({"tiny_view": spark.range(3)})
+    assert spark.sql("SELECT count(*) AS n FROM tiny_view").first().n == 3
