@@ -117,7 +117,7 @@ def resolve_keys(df: DataFrame, key: str, resolver: Resolver, answer_schema: T.S
     number of task slots), and each task hands Arrow batches of keys to the
     resolver.  ``answer_schema`` lists the key column, the answer columns and
     ``status``.  Tasks may be re-run, so resolvers must be idempotent; save
-    the answers (see :func:`marquee.plans.lookups.checkpointed_lookup`) before
+    the answers (see :func:`marquee.plans.lookups.checkpointed_money_lookup`) before
     relying on them.
     """
     keys = df.select(key).where(F.col(key).isNotNull()).distinct()

@@ -108,6 +108,41 @@ def language_performance(star: Star) -> DataFrame:
             .orderBy(F.desc("total_revenue"), "iso_639_1"))
 
 
+def company_year_trend(star: Star) -> DataFrame:
+    """Movies and revenue per production company and release year (``NaN`` left out)."""
+    movies = (star["fact_movies"].select(F.col("id").alias("movie_id"), "revenue", "date_id")
+              .join(star["dim_date"].select("date_id", "year"), "date_id", "inner"))
+    per = (star["br_movie_companies"].join(movies, "movie_id", "inner")
+           .groupBy("company_id", "year")
+           .agg(F.count(F.lit(1)).alias("num_movies"), F.sum("revenue").alias("total_revenue")))
+    return (per.join(star["dim_production_company"], "company_id", "inner")
+            .where(F.col("company_name") != "NaN")
+            .select("company_name", "year", F.col("num_movies").cast("long"), "total_revenue")
+            .orderBy("company_name", "year"))
+
+
+#: Lower edges of the budget bands, in dollars; the last band is open-ended.
+BUDGET_BANDS = [0.0, 1e6, 1e7, 5e7, 1e8]
+
+
+def profitability_by_budget_band(star: Star, edges: list[float] | None = None) -> DataFrame:
+    """Movies, budget, revenue, profit and success rate (revenue above budget, percent,
+    2 places) per budget band: whether bigger budgets pay."""
+    edges = edges or BUDGET_BANDS
+    band = F.lit(None).cast("double")
+    for edge in edges:
+        band = F.when(F.col("budget") >= edge, F.lit(edge)).otherwise(band)
+    per = (star["fact_movies"].withColumn("band_start", band)
+           .groupBy("band_start")
+           .agg(F.count(F.lit(1)).cast("long").alias("num_movies"),
+                F.sum("budget").alias("total_budget"), F.sum("revenue").alias("total_revenue"),
+                F.count_if(F.col("revenue") > F.col("budget")).alias("_wins")))
+    return (per.select("band_start", "num_movies", "total_budget", "total_revenue",
+                       (F.col("total_revenue") - F.col("total_budget")).alias("total_profit"),
+                       _round2(F.col("_wins") * 100.0 / F.col("num_movies")).alias("success_rate"))
+            .orderBy("band_start"))
+
+
 def avg_rating_by_year(star: Star) -> DataFrame:
     rated = star["fact_movies"].join(star["dim_ratings"].select("id", "avg_rating"), "id", "inner")
     return (rated.join(star["dim_date"].select("date_id", "year"), "date_id", "inner")

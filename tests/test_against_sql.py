@@ -24,7 +24,7 @@ CHECKED = [
     "rejected_rows", "title_dedup_losses", "incomplete_movies", "resolve_release_dates",
     "pending_date_lookups", "list_name_conflicts", "repair_language_names",
     "upsert_movies", "incremental_load", "incremental_genre_keys", "check_constraints",
-    "quarantine_movie_rows", "language_performance",
+    "quarantine_movie_rows", "language_performance", "company_year_trend", "profitability_by_budget_band",
 ]
 
 #: Loading and export queries report the star's row counts after their round trip.
