@@ -7,7 +7,7 @@ feeds the cleaned table, the quarantine of removed lines and the profiles.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,56 +28,84 @@ from marquee.operators.enrich import backfill_zeros, money_patch, resolve_releas
 from marquee.schemas import CLEAN_ATTRIBUTES, CLEAN_MOVIES, CLEAN_RATINGS, conform
 
 
-@dataclass(frozen=True)
 class MovieStages:
     """Intermediate results of the movie cleaning, in job order.
 
     Every stage keeps ``source_file`` and ``line_no`` so removed lines can be
-    traced back to the feed.
+    traced back to the feed.  Stages are built on first use, so a profile of
+    the parsed feed never runs the lookups.
+
+    ``per`` names columns of the feed (such as a delivery date) that split it
+    into parts cleaned independently of each other: deduplication and "one
+    row per id" then hold within each part.  Lookups are shared.
+    ``dedup_titles=False`` keeps movies that share a title with an earlier
+    line (remakes) instead of dropping them.
     """
 
-    parsed: DataFrame        # every line, typed
-    first_per_id: DataFrame  # first line per exact id text
-    first_per_title: DataFrame  # then first remaining line per exact title
-    valid: DataFrame         # ASCII-digit id as bigint, non-null title, one row per id
-    dated: DataFrame         # after the date backfill, undated rows removed
-    patched: DataFrame       # after the money backfill
-    kept: DataFrame          # both amounts at least the minimum
+    def __init__(self, movies_raw: DataFrame, date_hits: DataFrame, money_batches: DataFrame,
+                 per: Sequence[str] = (), dedup_titles: bool = True):
+        self._raw, self._hits, self._money = movies_raw, date_hits, money_batches
+        self._per = list(per)
+        self._dedup_titles = dedup_titles
+
+    @cached_property
+    def parsed(self) -> DataFrame:
+        """Every line, typed."""
+        return parse_movie_lines(self._raw, carry=self._per)
+
+    @cached_property
+    def first_per_id(self) -> DataFrame:
+        """The first line per exact id text."""
+        return keep_first(self.parsed, [*self._per, "id"])
+
+    @cached_property
+    def first_per_title(self) -> DataFrame:
+        """Then the first remaining line per exact title."""
+        if not self._dedup_titles:
+            return self.first_per_id
+        return keep_first(self.first_per_id, [*self._per, "title"])
+
+    @cached_property
+    def valid(self) -> DataFrame:
+        """ASCII-digit id as bigint, non-null title, one row per id.
+
+        Distinct id texts can name the same number ("7" and "07"): the first
+        line wins.  The result feeds several branches (dated or not, money
+        known or not), so it is checkpointed once rather than recomputed from
+        the raw feed for every branch.
+        """
+        valid = keep_first(validate_movies(self.first_per_title), [*self._per, "id"])
+        return valid.checkpoint(eager=True)
+
+    @cached_property
+    def dated(self) -> DataFrame:
+        """After the date backfill, undated rows removed.  Only undated movies
+        look up a date; dated ones skip the join entirely."""
+        valid = self.valid
+        undated = valid.where(F.col("release_date").isNull())
+        resolved = resolve_release_dates(self._hits, undated.select("title"))
+        filled = (undated.drop("release_date").join(resolved, "title", "left")
+                  .where(F.col("release_date").isNotNull()).select(*valid.columns))
+        return valid.where(F.col("release_date").isNotNull()).unionByName(filled)
+
+    @cached_property
+    def patched(self) -> DataFrame:
+        """After the money backfill; only movies with an unknown amount read the patch."""
+        dated = self.dated
+        zero = (F.col("budget") == 0) | (F.col("revenue") == 0)
+        return dated.where(~zero).unionByName(
+            backfill_zeros(dated.where(zero), money_patch(self._money)).select(*dated.columns))
+
+    @cached_property
+    def kept(self) -> DataFrame:
+        """Both amounts at least the minimum."""
+        return filter_min_amounts(self.patched)
 
 
 def movie_stages(movies_raw: DataFrame, date_hits: DataFrame, money_batches: DataFrame,
                  per: Sequence[str] = (), dedup_titles: bool = True) -> MovieStages:
-    """Build every stage of the movie cleaning.
-
-    ``per`` names columns of ``movies_raw`` (such as a delivery date) that split
-    the feed into parts cleaned independently of each other: deduplication and
-    "one row per id" then hold within each part.  Lookups are shared.
-    ``dedup_titles=False`` keeps movies that share a title with an earlier
-    line (remakes) instead of dropping them.
-    """
-    per = list(per)
-    parsed = parse_movie_lines(movies_raw, carry=per)
-    by_id = keep_first(parsed, [*per, "id"])
-    by_title = keep_first(by_id, [*per, "title"]) if dedup_titles else by_id
-    # Distinct id texts can name the same number ("7" and "07"): keep the first.
-    # The deduplicated movies feed several branches below (dated or not,
-    # money known or not); checkpointing them once keeps the raw feed from
-    # being read and deduplicated again for every branch.
-    valid = keep_first(validate_movies(by_title), [*per, "id"]).checkpoint(eager=True)
-
-    # Only undated movies look up a date; dated ones skip the join entirely.
-    undated = valid.where(F.col("release_date").isNull())
-    resolved = resolve_release_dates(date_hits, undated.select("title"))
-    filled = (undated.drop("release_date").join(resolved, "title", "left")
-              .where(F.col("release_date").isNotNull()).select(*valid.columns))
-    dated = valid.where(F.col("release_date").isNotNull()).unionByName(filled)
-
-    # Likewise only movies with an unknown amount read the money patch.
-    zero = (F.col("budget") == 0) | (F.col("revenue") == 0)
-    patched = dated.where(~zero).unionByName(
-        backfill_zeros(dated.where(zero), money_patch(money_batches)).select(*dated.columns))
-    kept = filter_min_amounts(patched)
-    return MovieStages(parsed, by_id, by_title, valid, dated, patched, kept)
+    """The stages of the movie cleaning over these inputs (built lazily)."""
+    return MovieStages(movies_raw, date_hits, money_batches, per, dedup_titles)
 
 
 def clean_movies(movies_raw: DataFrame, date_hits: DataFrame, money_batches: DataFrame) -> DataFrame:
