@@ -24,7 +24,7 @@ from marquee.operators.clean import (
     validate_movies,
 )
 from marquee.functions import ascii_digit_id
-from marquee.operators.enrich import backfill_zeros, money_patch, resolve_release_dates
+from marquee.operators.enrich import backfill_nulls, backfill_zeros, money_patch, resolve_release_dates
 from marquee.schemas import CLEAN_ATTRIBUTES, CLEAN_MOVIES, CLEAN_RATINGS, conform
 
 
@@ -84,7 +84,7 @@ class MovieStages:
         valid = self.valid
         undated = valid.where(F.col("release_date").isNull())
         resolved = resolve_release_dates(self._hits, undated.select("title"))
-        filled = (undated.drop("release_date").join(resolved, "title", "left")
+        filled = (backfill_nulls(undated, resolved, "title", "release_date")
                   .where(F.col("release_date").isNotNull()).select(*valid.columns))
         return valid.where(F.col("release_date").isNotNull()).unionByName(filled)
 
