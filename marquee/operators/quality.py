@@ -20,7 +20,9 @@ from marquee.schemas import STAR_SPECS, TableSpec
 
 
 def _pct(part, whole):
-    return F.round(F.when(whole == 0, F.lit(None)).otherwise(part * 100.0 / whole), 2).cast("double")
+    """100 * part / whole of two counts, rounded half-up to 2 places in exact decimal."""
+    exact = part.cast("decimal(38,0)") * 100 / whole.cast("decimal(38,0)")
+    return F.round(F.when(whole == 0, F.lit(None)).otherwise(exact), 2).cast("double")
 
 
 def null_profile(parsed: DataFrame, cols: Sequence[str] = ("id", "title", "release_date")) -> DataFrame:

@@ -30,8 +30,16 @@ def movie_genres(star: Star) -> DataFrame:
     return star["br_movie_genres"].join(star["dim_genre"], "genre_id", "inner")
 
 
-def _round2(c):
-    return F.round(c, 2).cast("double")
+def mean2(col: str):
+    """Mean of ``col`` rounded half-up to 2 places, computed in decimal so a mean
+    that is exactly halfway (such as 2.975) rounds up instead of falling to
+    whichever side floating-point summation lands on."""
+    return F.round(F.avg(F.col(col).cast("decimal(24,12)")), 2).cast("double")
+
+
+def pct2(part, whole):
+    """100 * part / whole of two counts, rounded half-up to 2 places, in exact decimal."""
+    return F.round(part.cast("decimal(38,0)") * 100 / whole.cast("decimal(38,0)"), 2).cast("double")
 
 
 def monthly_revenue(star: Star) -> DataFrame:
@@ -69,7 +77,7 @@ def company_success(star: Star) -> DataFrame:
     named = per_company.join(star["dim_production_company"], "company_id", "inner")
     return (named.where(F.col("company_name") != "NaN")
             .select("company_name", F.col("num_movies").cast("long"),
-                    _round2(F.col("successes") * 100.0 / F.col("num_movies")).alias("success_rate"),
+                    pct2(F.col("successes"), F.col("num_movies")).alias("success_rate"),
                     "total_revenue")
             .orderBy(F.desc("num_movies"), "company_name"))
 
@@ -86,10 +94,9 @@ def genre_performance(star: Star) -> DataFrame:
     per_genre = (star["br_movie_genres"].join(_rated_movies(star), "movie_id", "inner")
                  .groupBy("genre_id")
                  .agg(F.count(F.lit(1)).alias("num_movies"), F.sum("revenue").alias("total_revenue"),
-                      F.avg("avg_rating").alias("avg_rating")))
+                      mean2("avg_rating").alias("avg_rating")))
     return (per_genre.join(star["dim_genre"], "genre_id", "inner")
-            .select("genre_name", F.col("num_movies").cast("long"), "total_revenue",
-                    _round2(F.col("avg_rating")).alias("avg_rating"))
+            .select("genre_name", F.col("num_movies").cast("long"), "total_revenue", "avg_rating")
             .orderBy(F.desc("total_revenue"), "genre_name"))
 
 
@@ -101,10 +108,10 @@ def language_performance(star: Star) -> DataFrame:
     per_language = (star["br_movie_languages"].join(_rated_movies(star), "movie_id", "inner")
                     .groupBy("iso_639_1")
                     .agg(F.count(F.lit(1)).alias("num_movies"), F.sum("revenue").alias("total_revenue"),
-                         F.avg("avg_rating").alias("avg_rating")))
+                         mean2("avg_rating").alias("avg_rating")))
     return (per_language.join(star["dim_spoken_language"], "iso_639_1", "inner")
             .select("iso_639_1", F.col("name").alias("language_name"), F.col("num_movies").cast("long"),
-                    "total_revenue", _round2(F.col("avg_rating")).alias("avg_rating"))
+                    "total_revenue", "avg_rating")
             .orderBy(F.desc("total_revenue"), "iso_639_1"))
 
 
@@ -139,7 +146,7 @@ def profitability_by_budget_band(star: Star, edges: list[float] | None = None) -
                 F.count_if(F.col("revenue") > F.col("budget")).alias("_wins")))
     return (per.select("band_start", "num_movies", "total_budget", "total_revenue",
                        (F.col("total_revenue") - F.col("total_budget")).alias("total_profit"),
-                       _round2(F.col("_wins") * 100.0 / F.col("num_movies")).alias("success_rate"))
+                       pct2(F.col("_wins"), F.col("num_movies")).alias("success_rate"))
             .orderBy("band_start"))
 
 
@@ -155,10 +162,9 @@ def genre_year_trend(star: Star) -> DataFrame:
     per = (star["br_movie_genres"].join(movies, "movie_id", "inner")
            .groupBy("genre_id", "year")
            .agg(F.count(F.lit(1)).alias("num_movies"), F.sum("revenue").alias("total_revenue"),
-                F.avg("avg_rating").alias("avg_rating")))
+                mean2("avg_rating").alias("avg_rating")))
     return (per.join(star["dim_genre"], "genre_id", "inner")
-            .select("genre_name", "year", F.col("num_movies").cast("long"), "total_revenue",
-                    _round2(F.col("avg_rating")).alias("avg_rating"))
+            .select("genre_name", "year", F.col("num_movies").cast("long"), "total_revenue", "avg_rating")
             .orderBy("genre_name", "year"))
 
 

@@ -1,6 +1,6 @@
 -- uses: fact_movies, br_movie_genres, dim_genre, dim_ratings
 SELECT g.genre_name, count(DISTINCT f.id) AS num_movies, sum(f.revenue) AS total_revenue,
-       round(avg(r.avg_rating), 2) AS avg_rating
+       CASE WHEN count(r.avg_rating) = 0 THEN NULL ELSE ((200 * CAST(sum(CAST(r.avg_rating AS DECIMAL(38,12))) * 1000000000000 AS HUGEINT) + count(r.avg_rating) * 1000000000000) // (2 * count(r.avg_rating) * 1000000000000)) / 100.0 END AS avg_rating
 FROM fact_movies f JOIN br_movie_genres b ON b.movie_id = f.id
 JOIN dim_genre g ON g.genre_id = b.genre_id
 LEFT JOIN dim_ratings r ON r.id = f.id

@@ -7,10 +7,11 @@ scheduled and restarted at will.
 
 Exactly-once effects come from two places: the Parquet file sink's commit
 log for append-only outputs, and order-independent, idempotent merges for
-keyed tables (the newest version per movie, the earliest answer per id), so
-a micro-batch re-run after a failure leaves the table as it was.  No line is
-dropped for lateness: the keyed tables keep their state in the table itself,
-not in a watermarked state store.
+keyed tables (the newest version per movie, the earliest answer per id; see
+:mod:`marquee.sources.keyed`), so a micro-batch re-run after a failure
+leaves the table as it was, and a micro-batch costs work proportional to the
+batch.  No line is dropped for lateness: the keyed tables keep their state in
+the table itself, not in a watermarked state store.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from pyspark.sql import types as T
 
 from marquee.functions import ascii_digit_id, is_ascii_digits, parse_amount, parse_release_date
 from marquee.schemas import MONEY_BATCHES, MOVIES_RAW
-from marquee.sources.versioned import read_current, write_version
+from marquee.sources.keyed import KeyedTable
 
 #: Files taken per micro-batch; bounds the work of one batch.
 FILES_PER_BATCH = 64
@@ -63,18 +64,9 @@ def run_quarantine_stream(spark: SparkSession, landing: str, clean_out: str, qua
         q.awaitTermination()
 
 
-def _merge_newest(table: str, schema: T.StructType):
-    """foreachBatch function: keep per id the line greatest by (extracted_at, source_file, line_no)."""
-    rest = [c for c in schema.fieldNames() if c not in ("id", "extracted_at", "source_file", "line_no")]
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        current = read_current(spark, table, schema)
-        both = current.unionByName(batch.select(*schema.fieldNames()))
-        newest = F.max(F.struct("extracted_at", "source_file", "line_no", *rest)).alias("_n")
-        merged = both.groupBy("id").agg(newest).select("id", "_n.*").select(*schema.fieldNames())
-        write_version(merged, table)
-    return merge
+def latest_versions_table(root: str) -> KeyedTable:
+    """Newest extracted version per movie id; ties go to the greater file, then line."""
+    return KeyedTable(root, LATEST_VERSIONS, "id", ["extracted_at", "source_file", "line_no"], F.max)
 
 
 def run_latest_versions_stream(spark: SparkSession, landing: str, table: str, checkpoint: str) -> None:
@@ -89,34 +81,32 @@ def run_latest_versions_stream(spark: SparkSession, landing: str, table: str, ch
               .select("id", "title", parse_release_date("release_date").alias("release_date"),
                       parse_amount("budget").alias("budget"), parse_amount("revenue").alias("revenue"),
                       "extracted_at", "source_file", "line_no"))
-    q = (usable.writeStream.foreachBatch(_merge_newest(table, LATEST_VERSIONS))
+    keyed = latest_versions_table(table)
+    q = (usable.writeStream.foreachBatch(keyed.apply)
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     q.awaitTermination()
+    keyed.compact(spark)
 
 
 def latest_versions(spark: SparkSession, table: str) -> DataFrame:
-    return read_current(spark, table, LATEST_VERSIONS).select(
+    return latest_versions_table(table).read(spark).select(
         "id", "title", "release_date", "budget", "revenue", "extracted_at")
 
 
-def _merge_earliest(table: str):
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        current = read_current(spark, table, MONEY_BATCHES)
-        both = current.unionByName(batch.select(*MONEY_BATCHES.fieldNames()))
-        first = F.min(F.struct("batch_no", "line_no", "title", "release_date", "budget", "revenue")).alias("_a")
-        merged = both.groupBy("id").agg(first).select("id", "_a.*").select(*MONEY_BATCHES.fieldNames())
-        write_version(merged, table)
-    return merge
+def money_patch_keyed(root: str) -> KeyedTable:
+    """Earliest answer per id by (batch_no, line_no)."""
+    return KeyedTable(root, MONEY_BATCHES, "id", ["batch_no", "line_no"], F.min)
 
 
 def run_money_patch_stream(spark: SparkSession, landing: str, table: str, checkpoint: str) -> None:
     """Fold arriving money answers into ``table``: one answer per id, its earliest
     (batch_no, line_no); later answers for the id are ignored."""
-    q = (_stream(spark, landing, MONEY_BATCHES).writeStream.foreachBatch(_merge_earliest(table))
+    keyed = money_patch_keyed(table)
+    q = (_stream(spark, landing, MONEY_BATCHES).writeStream.foreachBatch(keyed.apply)
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     q.awaitTermination()
+    keyed.compact(spark)
 
 
 def money_patch_table(spark: SparkSession, table: str) -> DataFrame:
-    return read_current(spark, table, MONEY_BATCHES)
+    return money_patch_keyed(table).read(spark)
