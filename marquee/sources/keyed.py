@@ -84,6 +84,17 @@ class KeyedTable:
             return base
         return self.reduce(base.unionByName(changes))
 
+    def pending_changes(self, spark: SparkSession) -> int:
+        """Number of change folders not yet folded into the base."""
+        _, upto = self._base(spark)
+        jvm = spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(f"{self.root}/changes")
+        fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(path):
+            return 0
+        return sum(1 for st in fs.listStatus(path) if st.getPath().getName().startswith("batch=")
+                   and int(st.getPath().getName().split("=", 1)[1]) > upto)
+
     def compact(self, spark: SparkSession) -> None:
         """Fold the change folders into a new base version (no-op when there are none)."""
         base, upto = self._base(spark)
