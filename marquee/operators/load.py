@@ -5,6 +5,7 @@ warehouse tables, parents before children, or replace them outright.
 from __future__ import annotations
 
 import logging
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -67,15 +68,26 @@ def key_violations(df: DataFrame, spec: TableSpec, parents: dict[str, DataFrame]
     return {r["check"]: r["n"] for r in u.groupBy("check").agg(F.count(F.lit(1)).alias("n")).collect()}
 
 
+def _remove(spark, path: str) -> None:
+    """Delete a staging folder this module created."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(p):
+        fs.delete(p, True)
+
+
 def load_warehouse(tables: dict[str, DataFrame], root: str, mode: str = "upsert",
                    specs: dict[str, TableSpec] | None = None,
                    levels: Sequence[Sequence[str]] = LOAD_LEVELS) -> dict[str, DataFrame]:
     """Load star tables into the versioned warehouse below ``root``.
 
     ``levels`` groups the tables so that parents come in earlier groups; the
-    tables of one group are loaded at the same time.  ``upsert`` merges each
-    table on its primary key; ``replace`` first empties children before
-    parents, then writes every table whole, parents first.  Each incoming
+    tables of one group are loaded at the same time.  Each table is first
+    staged (written once to a folder of its own, removed afterwards).
+    ``upsert`` merges each table on its primary key; ``replace`` first
+    empties children before parents, then writes every table whole, parents
+    first.  Each incoming
     table is checked against its keys (and its parents as they are after
     their load); any violation raises :class:`KeyViolation` before that table
     is written.  Returns the current tables after the load.
@@ -94,17 +106,24 @@ def load_warehouse(tables: dict[str, DataFrame], root: str, mode: str = "upsert"
 
     def load_one(name: str) -> DataFrame:
         spec = specs[name]
-        incoming = tables[name].select(*spec.columns)
-        if mode == "upsert":
-            new = upsert(read_current(spark, path[name], spec.schema), incoming, spec.key)
-        else:
-            new = incoming
-        # Target rows already satisfy the keys, so checking the incoming rows
-        # (against the parents as loaded) keeps the check proportional to the load.
-        bad = key_violations(incoming, spec, current)
-        if bad:
-            raise KeyViolation(f"{name}: {bad}")
-        write_version(new, path[name])
+        # Stage the incoming rows once, so the key check and the merge read a
+        # written copy instead of recomputing the incoming plan twice.
+        stage = f"{root.rstrip('/')}/_stage/{name}-{uuid.uuid4().hex[:8]}"
+        tables[name].select(*spec.columns).write.parquet(stage)
+        try:
+            incoming = spark.read.schema(spec.schema).parquet(stage)
+            # Target rows already satisfy the keys, so checking the incoming rows
+            # (against the parents as loaded) keeps the check proportional to the load.
+            bad = key_violations(incoming, spec, current)
+            if bad:
+                raise KeyViolation(f"{name}: {bad}")
+            if mode == "upsert":
+                new = upsert(read_current(spark, path[name], spec.schema), incoming, spec.key)
+            else:
+                new = incoming
+            write_version(new, path[name])
+        finally:
+            _remove(spark, stage)
         log.info("loaded %s (%s)", name, mode)
         return read_current(spark, path[name], spec.schema)
 

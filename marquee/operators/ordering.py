@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marquee.session import checkpoint_root, partitions
+from marquee.session import checkpoint_root
 
 _POS_BITS = 33  # monotonically_increasing_id: partition index above bit 33
 
@@ -41,11 +41,16 @@ def segment(df: DataFrame, order: Sequence[str | Column], num_segments: int | No
     """
     spark = df.sparkSession
     checkpoint_root(spark)  # fail early when no shared folder is configured
-    n = num_segments or partitions(spark)
     order_cols = _as_cols(order)
+    # Without a fixed count the range shuffle uses the session's partition
+    # count and adaptive execution may merge neighbouring ranges of a small
+    # input; a merged partition still holds contiguous ranges, so (partition,
+    # position) stays the global order.
+    ranged = (df.repartitionByRange(num_segments, *order_cols) if num_segments
+              else df.repartitionByRange(*order_cols))
     mid = F.monotonically_increasing_id()
     tagged = (
-        df.repartitionByRange(n, *order_cols)
+        ranged
         .sortWithinPartitions(*order_cols)
         .withColumn("_mid", mid)
         .withColumn("_seg", F.shiftright(F.col("_mid"), _POS_BITS).cast("int"))

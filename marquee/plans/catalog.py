@@ -9,6 +9,8 @@ folder below the cluster's checkpoint directory each time they are called.
 
 from __future__ import annotations
 
+import dataclasses
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,6 +46,7 @@ def clean_movies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean the movies, then write the attribute rows of cleaned movies; returns them."""
     apply_recommended_conf(spark)
     raw = read_raw(spark, data_dir)
     out = new_run_dir(spark, "clean_attributes")
@@ -54,6 +57,7 @@ def clean_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean the movies, then write the flattened rating documents of cleaned movies."""
     apply_recommended_conf(spark)
     raw = read_raw(spark, data_dir)
     out = new_run_dir(spark, "clean_ratings")
@@ -104,6 +108,7 @@ br_movie_languages = _star_table("br_movie_languages")
 
 
 def wide_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned movies with their attribute and rating rows, for ad-hoc analysis."""
     c = _cleaned(spark, data_dir)
     return model.wide_movies(c.movies, c.attributes, c.ratings)
 
@@ -148,18 +153,22 @@ approx_company_movie_counts = _report(reports.approx_company_movie_counts)
 
 
 def describe_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, mean, standard deviation, min and max of rating and money measures."""
     return quality.describe_measures(quality.measures_long(_star(spark, data_dir)))
 
 
 def summary_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """describe_measures plus exact quartiles."""
     return quality.summary_measures(quality.measures_long(_star(spark, data_dir)))
 
 
 def approx_summary_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """describe_measures plus approximate quartiles, for very large inputs."""
     return quality.approx_summary_measures(quality.measures_long(_star(spark, data_dir)))
 
 
 def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Violations per primary and foreign key of the star."""
     return quality.check_constraints(_star(spark, data_dir))
 
 
@@ -177,41 +186,50 @@ def genre_performance_from_raw(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- data quality ---------------------------------------------------------------
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Null and non-null line counts of the parsed feed per column."""
     return quality.null_profile(_stages(spark, data_dir).parsed)
 
 
 def zero_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed lines with an unknown amount against lines with both known."""
     return quality.zero_profile(_stages(spark, data_dir).parsed)
 
 
 def duplicate_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed lines repeating an earlier identical line."""
     raw = read_raw(spark, data_dir)
     return quality.duplicate_profile(raw.movies_raw, ["id", "title", "release_date", "budget", "revenue"])
 
 
 def retention_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed lines before and movies after cleaning."""
     w = jobs.warehouse(spark, data_dir)
     return quality.retention_profile(w.raw.movies_raw, w.cleaned.movies)
 
 
 def boxplot_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Box-plot numbers of cleaned budgets and revenues."""
     return quality.boxplot_stats(_cleaned(spark, data_dir).movies)
 
 
 def rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed lines with a bad id or an implausibly small amount, with the reason."""
     return quality.rejected_rows(_stages(spark, data_dir).parsed)
 
 
 def title_dedup_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid movies lost because an earlier line had the same title."""
     s = _stages(spark, data_dir)
     return quality.title_dedup_losses(s.first_per_id, s.first_per_title)
 
 
 def incomplete_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deduplicated valid movies that need a date or an amount."""
     return quality.incomplete_movies(_stages(spark, data_dir).valid)
 
 
 def list_name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Country and language codes delivered with several names."""
     raw = read_raw(spark, data_dir)
     return quality.list_name_conflicts(
         model.list_items(raw.movie_attributes, "production_countries", "iso_3166_1"),
@@ -233,6 +251,7 @@ def quarantine_movie_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resolve_release_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Release dates of undated titles from the saved lookup log."""
     from marquee.operators.enrich import resolve_release_dates as resolve
     s = _stages(spark, data_dir)
     raw = read_raw(spark, data_dir)
@@ -241,6 +260,7 @@ def resolve_release_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pending_date_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Undated titles with no answered lookup yet, with failed attempts."""
     from marquee.operators.enrich import pending_lookups
     s = _stages(spark, data_dir)
     raw = read_raw(spark, data_dir)
@@ -249,9 +269,14 @@ def pending_date_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repair_language_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each delivered (code, name) of spoken languages with its repaired name."""
     raw = read_raw(spark, data_dir)
-    items = model.repaired_language_items(raw.movie_attributes, raw.language_codes)
-    return items.select("iso_639_1", "raw_name", "name").distinct()
+    items = (model.list_items(raw.movie_attributes, "spoken_languages", "iso_639_1")
+             .where(F.col("iso_639_1").isNotNull()).withColumnRenamed("name", "raw_name")
+             .select("iso_639_1", "raw_name").distinct())
+    from marquee.operators.enrich import repair_names
+    return repair_names(items, raw.language_codes, name="raw_name", out="name").select(
+        "iso_639_1", "raw_name", "name")
 
 
 # --- loading --------------------------------------------------------------------
@@ -304,8 +329,7 @@ def replace_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = read_raw(spark, data_dir)
     early, _ = _split_feed(raw.movies_raw)
     root = new_run_dir(spark, "replace_warehouse")
-    older = read_raw(spark, data_dir).__class__(
-        early, raw.movie_attributes, raw.rating_docs, raw.money_batches, raw.date_hits, raw.language_codes)
+    older = dataclasses.replace(raw, movies_raw=early)
     cleaned = jobs.clean_all(older, f"{root}/older/cleaned")
     load(jobs.build_star(cleaned, raw.language_codes, f"{root}/older/star"), f"{root}/warehouse", mode="upsert")
     star = _star(spark, data_dir)
