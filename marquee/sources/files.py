@@ -40,21 +40,26 @@ WRITE_OPTIONS = {**CSV_OPTIONS, "nullValue": "", "emptyValue": '""'}
 _TEXT = T.StructType([T.StructField(c, T.StringType()) for c in MOVIE_TEXT_COLUMNS])
 
 
-def _by_file(df: DataFrame, file_col: str) -> Window:
-    return Window.partitionBy(file_col)
-
-
 def _line_numbers(df: DataFrame, file_col: str, out: str) -> DataFrame:
     """Number the data lines of each file 2, 3, ... (the header is line 1).
 
     A file may be read in several splits; rows of a split keep file order and
-    ``monotonically_increasing_id`` counts them up, so (split start, id) is the
-    file order.  The window is per file, so no task sorts more than one file.
+    ``monotonically_increasing_id`` counts them up by one, so a summary with
+    one row per split (its first id and row count) gives each split's offset
+    within its file.  The summary is joined back as a broadcast (its size is
+    the number of splits), so no file, however large, is sorted in one task
+    and the rows are never shuffled.  Both scans see the same splits, hence
+    the same ids.
     """
     tagged = (df.withColumn("_mid", F.monotonically_increasing_id())
               .withColumn("_split", F.col("_metadata.file_block_start")))
-    order = _by_file(tagged, file_col).orderBy("_split", "_mid")
-    return tagged.withColumn(out, (F.row_number().over(order) + 1).cast("long")).drop("_mid", "_split")
+    splits = tagged.groupBy(file_col, "_split").agg(
+        F.min("_mid").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(file_col).orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.withColumn("_off", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+    joined = tagged.join(F.broadcast(splits.drop("_n")), [file_col, "_split"])
+    return joined.withColumn(out, (F.col("_off") + F.col("_mid") - F.col("_first") + 2).cast("long")).drop(
+        "_mid", "_split", "_first", "_off")
 
 
 def read_movie_csv(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,9 +77,10 @@ def read_movie_csv(spark: SparkSession, folder: str) -> DataFrame:
 def read_money_batches_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Cached money answers from ``batch_<n>.csv`` files as one typed table.
 
-    One scan of the folder.  Lines with more fields than the header, and
-    lines whose id, date or amounts do not parse, are skipped; a file holding
-    bytes that are not valid UTF-8 is skipped whole.  ``batch_no`` comes from
+    Lines with more fields than the header, and lines whose id, date or
+    amounts do not parse, are skipped; a file holding bytes that are not valid
+    UTF-8 is skipped whole.  Per-file facts (line offsets, undecodable text)
+    are small summaries joined back, so the rows themselves are not shuffled.  ``batch_no`` comes from
     the file name and ``line_no`` from the line's position in its file.
 
     Fields are read as text into one more column than the header has (an
@@ -89,8 +95,10 @@ def read_money_batches_csv(spark: SparkSession, folder: str) -> DataFrame:
     undecodable = F.lit(False)
     for c in text.fieldNames():
         undecodable = undecodable | (F.col(c).isNotNull() & (~F.is_valid_utf8(F.col(c)) | F.col(c).contains("\ufffd")))
-    df = df.withColumn("_bad_file", F.max(undecodable).over(_by_file(df, "_file")))
-    df = _line_numbers(df, "_file", "line_no")
+    # One row per file that holds undecodable text: a table bounded by the file count.
+    bad = df.where(undecodable).select("_file").distinct().withColumn("_bad_file", F.lit(True))
+    df = _line_numbers(df, "_file", "line_no").join(F.broadcast(bad), "_file", "left")
+    df = df.withColumn("_bad_file", F.coalesce("_bad_file", F.lit(False)))
     typed = df.select(
         "_file", "line_no", "_bad_file", "_extra",
         *[F.col(c).alias(f"_t_{c}") for c in MONEY_CSV.fieldNames()],

@@ -132,3 +132,26 @@ def test_csv_export_reads_back_exactly(spark):
         write_csv(df, f"{root}/{name}")
         back = read_csv(spark, f"{root}/{name}", STAR_SPECS[name].schema)
         assert back.exceptAll(df).count() == 0 and df.exceptAll(back).count() == 0, name
+
+
+def test_line_numbers_across_many_splits(spark):
+    import os
+    import tempfile
+
+    from marquee.sources.files import read_movie_csv
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    # Made-up feed lines; the small split size makes each file span many splits.
+    for f in range(2):
+        lines = ["id,title,release_date,budget,revenue"] + [
+            f'{i},"Title, number {i}",2001-01-0{1 + i % 9},{i * 1000},' for i in range(300)]
+        with open(os.path.join(folder, f"movies_main_2024010{f + 1}_000.csv"), "w", encoding="utf-8") as fh:
+            fh.write("\n".join(lines) + "\n")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1024")
+    try:
+        rows = read_movie_csv(spark, folder).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert len(rows) == 600
+    for r in rows:
+        assert r.line_no == int(r.id) + 2 and r.title == f"Title, number {r.id}" and r.revenue is None
