@@ -13,4 +13,5 @@ from marquee.functions.parsing import (
     parse_list,
     parse_release_date,
     split_tokens,
+    utc_date,
 )

@@ -101,6 +101,11 @@ def is_empty_list(col: str | Column) -> Column:
     return c.isNull() | c.rlike(r"\A\[\s*\]\z")
 
 
+def utc_date(col: str | Column) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.to_date(F.to_utc_timestamp(_c(col), F.current_timezone()))
+
+
 def nan_to_null(col: str | Column) -> Column:
     """NaN becomes null; other values pass through."""
     c = _c(col)

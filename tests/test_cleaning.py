@@ -144,3 +144,22 @@ def test_views_for_ad_hoc_sql(spark):
     from marquee.sources.tables import register_views
     register_views({"tiny_view": spark.range(3)})
     assert spark.sql("SELECT count(*) AS n FROM tiny_view").first().n == 3
+
+
+def test_hot_id_is_collapsed_map_side(spark):
+    # Made-up feed: id 19 is re-sent on a third of all lines, across many files.
+    rows = []
+    for n in range(3000):
+        f = f"movies_main_2024{1 + n % 12:02d}01_000.csv"
+        if n % 3 == 0:
+            rows.append(raw_line(f, 2 + n, "19", f"Hot {n}", "2001-01-01", "500000", str(500000 + n)))
+        else:
+            rows.append(raw_line(f, 2 + n, str(1000 + n), f"Movie {n}", "2001-01-01", "500000", "600000"))
+    f = feed(spark, rows).repartition(8)
+    out = clean_movies(f, hits(spark), money(spark))
+    hot = out.where("id = 19").collect()
+    # The first line of id 19 in file order: January's file, lowest line number.
+    assert [(r.title, r.revenue) for r in hot] == [("Hot 0", 500000.0)]
+    assert out.count() == 2001
+    plan = movie_stages(f, hits(spark), money(spark)).first_per_id._jdf.queryExecution().executedPlan().toString()
+    assert "partial_min" in plan, plan

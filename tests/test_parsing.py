@@ -61,3 +61,15 @@ def test_lists_with_quotes_and_bad_items(spark):
 def test_empty_lists(spark):
     assert _one_col(spark, ["[]", "[ ]", None, "[{}]", "junk"], is_empty_list) == [
         True, True, True, False, False]
+
+
+def test_utc_date_ignores_session_time_zone(spark):
+    from marquee.functions import utc_date
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        ts = dt.datetime(2024, 3, 1, 2, 30, tzinfo=dt.timezone.utc)
+        df = spark.createDataFrame([(ts,)], "t timestamp")
+        assert df.select(utc_date("t")).first()[0] == dt.date(2024, 3, 1)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
