@@ -14,13 +14,13 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import SparkSession
 
 #: Session settings the jobs are written for: adaptive execution (runtime
-#: coalescing, skew-join splitting, broadcast conversion from measured sizes)
-#: and UTC for every timestamp and date conversion.
+#: coalescing, skew-join splitting, broadcast conversion from measured sizes).
+#: Dates derived from timestamps are taken in UTC explicitly, so the session
+#: time zone is left as the caller set it.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.session.timeZone": "UTC",
 }
 
 
