@@ -3,10 +3,10 @@
 WITH first_seen AS (SELECT id, min(part) AS first_delivery FROM parted_clean GROUP BY id),
 attrs AS (
   SELECT DISTINCT TRY_CAST(a.id AS BIGINT) AS id, a.genres, a.production_companies, a.production_countries,
-         a.spoken_languages, a.delivered_at, CAST(a.delivered_at AS DATE) AS d
+         a.spoken_languages, a.delivered_at, CAST(timezone('UTC', a.delivered_at) AS DATE) AS d
   FROM movie_attributes a
   JOIN first_seen f ON f.id = TRY_CAST(a.id AS BIGINT)
-  WHERE regexp_full_match(a.id, '[0-9]+') AND f.first_delivery <= CAST(a.delivered_at AS DATE)
+  WHERE regexp_full_match(a.id, '[0-9]+') AND f.first_delivery <= CAST(timezone('UTC', a.delivered_at) AS DATE)
     AND NOT (a.genres IS NULL AND a.production_companies IS NULL
              AND (a.production_countries IS NULL OR regexp_full_match(a.production_countries, '\[\s*\]'))
              AND (a.spoken_languages IS NULL OR regexp_full_match(a.spoken_languages, '\[\s*\]')))),

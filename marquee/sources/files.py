@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marquee.schemas import MONEY_BATCHES, MONEY_CSV, MOVIE_TEXT_COLUMNS, RATING_DOCS
+from marquee.schemas import MONEY_CSV, MOVIE_TEXT_COLUMNS, RATING_DOCS
 
 log = logging.getLogger(__name__)
 
