@@ -76,6 +76,20 @@ def numbered_names(tokens: DataFrame, id_col: str, name_col: str) -> DataFrame:
     return row_numbers(names, [name_col], id_col).select(F.col(id_col).cast("int"), name_col)
 
 
+def stable_numbering(existing: DataFrame, candidates: DataFrame, id_col: str, name_col: str,
+                     order: list[str]) -> DataFrame:
+    """Keys that never change: ``existing`` (id, name, ...) rows are kept as they are,
+    and names of ``candidates`` not yet numbered get ids after the current
+    maximum, in ``order``.  Returns existing and new rows together."""
+    new = candidates.join(existing.select(name_col), name_col, "left_anti")
+    top = existing.agg(F.coalesce(F.max(id_col), F.lit(0)).alias("_top"))
+    numbered = row_numbers(new, order, "_n")
+    # ``top`` is a single row, so this cross join only attaches a constant.
+    numbered = numbered.crossJoin(top).withColumn(
+        id_col, (F.col("_top") + F.col("_n")).cast("int")).drop("_top", "_n")
+    return existing.unionByName(numbered.select(*existing.columns))
+
+
 def dim_genre(attributes: DataFrame) -> DataFrame:
     return conform(numbered_names(name_tokens(attributes, "genres"), "genre_id", "genre_name"),
                    STAR_SPECS["dim_genre"].schema)

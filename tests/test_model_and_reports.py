@@ -140,3 +140,11 @@ def test_check_constraints_on_built_and_broken_stars(spark):
         spark.createDataFrame([(99, 1), (99, 1)], "movie_id long, genre_id int"))
     out = {r.constraint_name: r.violations for r in quality.check_constraints(broken).collect()}
     assert out["pk_br_movie_genres"] == 2 and out["fk_br_movie_genres_fact_movies"] == 2
+
+
+def test_stable_numbering_keeps_old_ids(spark):
+    existing = spark.createDataFrame([(1, "Drama"), (2, "Western")], "genre_id int, genre_name string")
+    candidates = spark.createDataFrame([("Action",), ("Drama",), ("Comedy",)], "genre_name string")
+    out = {r.genre_name: r.genre_id for r in
+           model.stable_numbering(existing, candidates, "genre_id", "genre_name", ["genre_name"]).collect()}
+    assert out == {"Drama": 1, "Western": 2, "Action": 3, "Comedy": 4}
