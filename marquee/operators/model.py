@@ -141,15 +141,16 @@ def dim_ratings(ratings: DataFrame) -> DataFrame:
 def bridge_by_name(tokens: DataFrame, dim: DataFrame, id_col: str, name_col: str, table: str) -> DataFrame:
     """Distinct (movie_id, key) pairs by joining name tokens to their dimension."""
     d = dim.select(F.col(id_col), F.col(name_col).alias("name"))
-    out = tokens.join(d, "name", "inner").select("movie_id", id_col).distinct()
+    # Names are unique in the dimension, so distinct (movie, name) tokens give
+    # distinct pairs; deduplicating first shrinks the join input.
+    out = tokens.distinct().join(d, "name", "inner").select("movie_id", id_col)
     return conform(out, STAR_SPECS[table].schema)
 
 
 def bridge_by_code(items: DataFrame, dim: DataFrame, code_col: str, table: str) -> DataFrame:
     """Distinct (movie_id, code) pairs for codes that have a dimension row."""
-    out = (items.where(F.col(code_col).isNotNull())
-           .join(dim.select(code_col), code_col, "left_semi")
-           .select("movie_id", code_col).distinct())
+    out = (items.where(F.col(code_col).isNotNull()).select("movie_id", code_col).distinct()
+           .join(dim.select(code_col), code_col, "left_semi"))
     return conform(out, STAR_SPECS[table].schema)
 
 

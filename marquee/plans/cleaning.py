@@ -116,15 +116,16 @@ def clean_movies(movies_raw: DataFrame, date_hits: DataFrame, money_batches: Dat
 def clean_attributes(movie_attributes: DataFrame, movie_ids: DataFrame) -> DataFrame:
     """Attribute rows of cleaned movies, exact repeats and empty rows removed."""
     typed = movie_attributes.withColumn("id", ascii_digit_id("id")).where(F.col("id").isNotNull())
-    kept = semi_filter(typed, movie_ids, "id")
-    out = drop_exact_duplicates(kept).where(~attributes_are_empty())
-    return conform(out, CLEAN_ATTRIBUTES)
+    # Repeated rows collapse map-side before the join, so a row delivered many
+    # times never piles up in one join partition.
+    unique = drop_exact_duplicates(typed).where(~attributes_are_empty())
+    return conform(semi_filter(unique, movie_ids, "id"), CLEAN_ATTRIBUTES)
 
 
 def clean_ratings(rating_docs: DataFrame, movie_ids: DataFrame) -> DataFrame:
     """Flattened rating documents of cleaned movies, exact repeats removed (NaN kept)."""
-    flat = semi_filter(flatten_ratings(rating_docs), movie_ids, "id")
-    return conform(drop_exact_duplicates(flat), CLEAN_RATINGS)
+    unique = drop_exact_duplicates(flatten_ratings(rating_docs))
+    return conform(semi_filter(unique, movie_ids, "id"), CLEAN_RATINGS)
 
 
 #: Reasons a feed line is removed, in the order the job applies its rules.
