@@ -82,11 +82,9 @@ def stable_numbering(existing: DataFrame, candidates: DataFrame, id_col: str, na
     and names of ``candidates`` not yet numbered get ids after the current
     maximum, in ``order``.  Returns existing and new rows together."""
     new = candidates.join(existing.select(name_col), name_col, "left_anti")
-    top = existing.agg(F.coalesce(F.max(id_col), F.lit(0)).alias("_top"))
+    top = existing.agg(F.max(id_col)).first()[0] or 0
     numbered = row_numbers(new, order, "_n")
-    # ``top`` is a single row, so this cross join only attaches a constant.
-    numbered = numbered.crossJoin(top).withColumn(
-        id_col, (F.col("_top") + F.col("_n")).cast("int")).drop("_top", "_n")
+    numbered = numbered.withColumn(id_col, (F.lit(top) + F.col("_n")).cast("int")).drop("_n")
     return existing.unionByName(numbered.select(*existing.columns))
 
 

@@ -56,10 +56,11 @@ def duplicate_profile(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 def retention_profile(before: DataFrame, after: DataFrame) -> DataFrame:
     """Rows before and after cleaning, rows removed and the share kept (2 places)."""
-    b = before.agg(F.count(F.lit(1)).cast("long").alias("rows_before"))
-    a = after.agg(F.count(F.lit(1)).cast("long").alias("rows_after"))
-    # Two one-row aggregates side by side.
-    return b.crossJoin(a).select(
+    tagged = (before.select(F.lit(1).alias("_b"), F.lit(0).alias("_a"))
+              .unionByName(after.select(F.lit(0).alias("_b"), F.lit(1).alias("_a"))))
+    counts = tagged.agg(F.coalesce(F.sum("_b"), F.lit(0)).cast("long").alias("rows_before"),
+                        F.coalesce(F.sum("_a"), F.lit(0)).cast("long").alias("rows_after"))
+    return counts.select(
         "rows_before", "rows_after", (F.col("rows_before") - F.col("rows_after")).alias("rows_removed"),
         _pct(F.col("rows_after"), F.col("rows_before")).alias("pct_kept"))
 
