@@ -33,3 +33,42 @@ def test_cleaning_plan_reads_only_needed_columns(spark, sf_dir):
 def test_top_k_is_limited_before_the_shuffle(spark, sf_dir):
     plan = catalog.top_in_genre(spark, sf_dir)._jdf.queryExecution().sparkPlan().toString()
     assert plan.count("WindowGroupLimit") >= 2, plan
+
+
+def _unpartitioned_windows_have_aggregated_input(plan: str) -> list[str]:
+    """Lines of windows without a partition key whose input is not an aggregate."""
+    lines = plan.splitlines()
+    bad = []
+    for i, line in enumerate(lines):
+        if "Window [" in line and "], [], [" in line:
+            below = "\n".join(lines[i + 1:i + 6])
+            if "Aggregate" not in below:
+                bad.append(line.strip())
+    return bad
+
+
+@pytest.mark.parametrize("name", ["rank_in_genre", "rank_in_year", "revenue_rank", "sequential_performance",
+                                  "summary_measures", "boxplot_stats", "monthly_change_continuous", "yoy_change"])
+def test_single_partition_windows_only_over_summaries(spark, sf_dir, name):
+    df = getattr(catalog, name)(spark, sf_dir)
+    df.write.format("noop").mode("overwrite").save()
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert not _unpartitioned_windows_have_aggregated_input(plan), plan
+
+
+def test_dimension_numbering_has_no_movie_level_global_window(spark, sf_dir):
+    from marquee.operators.model import name_tokens, numbered_names
+    from marquee.plans import jobs
+    attrs = jobs.warehouse(spark, sf_dir).cleaned.attributes
+    dim = numbered_names(name_tokens(attrs, "production_companies"), "company_id", "company_name")
+    plan = dim._jdf.queryExecution().executedPlan().toString()
+    assert not _unpartitioned_windows_have_aggregated_input(plan), plan
+
+
+def test_window_check_flags_a_global_window_over_movies(spark, sf_dir):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+    fact = catalog.fact_movies(spark, sf_dir)
+    naive = fact.withColumn("n", F.row_number().over(Window.orderBy(F.desc("revenue"))))
+    naive.write.format("noop").mode("overwrite").save()
+    assert _unpartitioned_windows_have_aggregated_input(naive._jdf.queryExecution().executedPlan().toString())
