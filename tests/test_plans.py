@@ -36,14 +36,15 @@ def test_top_k_is_limited_before_the_shuffle(spark, sf_dir):
 
 
 def _unpartitioned_windows_have_aggregated_input(plan: str) -> list[str]:
-    """Lines of windows without a partition key whose input is not an aggregate."""
+    """Single-partition exchanges (as a window without a partition key needs) whose
+    input is not an aggregate or a limit, i.e. that would move raw rows into one task."""
     lines = plan.splitlines()
     bad = []
     for i, line in enumerate(lines):
-        if "Window [" in line and "], [], [" in line:
-            below = "\n".join(lines[i + 1:i + 6])
-            if "Aggregate" not in below:
-                bad.append(line.strip())
+        if "Exchange SinglePartition" in line:
+            child = lines[i + 1] if i + 1 < len(lines) else ""
+            if not any(k in child for k in ("Aggregate", "LocalLimit", "TakeOrderedAndProject")):
+                bad.append(line.strip() + " <- " + child.strip()[:80])
     return bad
 
 
