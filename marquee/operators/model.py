@@ -15,6 +15,7 @@ from marquee.functions import COUNTRY_ITEMS, LANGUAGE_ITEMS, nan_to_null, parse_
 from marquee.operators.enrich import repair_names
 from marquee.operators.ordering import row_numbers
 from marquee.schemas import STAR_SPECS, conform
+from marquee.session import run_together
 
 #: Day-of-week numbers (1 = Sunday ... 7 = Saturday) that count as weekend.
 WEEKEND_DAYS = (1, 7)
@@ -166,11 +167,14 @@ def build_star_tables(movies: DataFrame, attributes: DataFrame, ratings: DataFra
     star: dict[str, DataFrame] = {}
     star["dim_date"] = dim_date(movies)
     star["fact_movies"] = fact_movies(movies)
-    star["dim_genre"] = conform(numbered_names(genres, "genre_id", "genre_name"),
-                                STAR_SPECS["dim_genre"].schema)
-    star["dim_production_company"] = conform(
-        numbered_names(companies, "company_id", "company_name"),
-        STAR_SPECS["dim_production_company"].schema)
+    # The two numberings checkpoint their ranged names; they are independent,
+    # so their jobs run at the same time.
+    genre_dim, company_dim = run_together([
+        lambda: numbered_names(genres, "genre_id", "genre_name"),
+        lambda: numbered_names(companies, "company_id", "company_name"),
+    ])
+    star["dim_genre"] = conform(genre_dim, STAR_SPECS["dim_genre"].schema)
+    star["dim_production_company"] = conform(company_dim, STAR_SPECS["dim_production_company"].schema)
     star["dim_production_countries"] = dim_production_countries(attributes)
     star["dim_spoken_language"] = dim_spoken_language(attributes, language_codes)
     star["dim_ratings"] = dim_ratings(ratings)
