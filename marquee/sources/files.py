@@ -123,13 +123,16 @@ def bad_files(spark: SparkSession, folder: str, pattern: str = "batch_*.csv") ->
     return files.where(~F.col("ok")).select("path")
 
 
-def read_ratings_json(spark: SparkSession, path: str) -> DataFrame:
-    """Rating documents from one top-level JSON array, with the nested schema.
+def read_ratings_json(spark: SparkSession, path: str, lines: bool = False) -> DataFrame:
+    """Rating documents with the nested schema.
 
-    An absent ``std_dev`` reads as null and the bare token ``NaN`` as NaN.
+    By default each file holds one top-level JSON array (read whole, as such a
+    file cannot be split); ``lines=True`` reads JSON Lines, one document per
+    line, which Spark splits across tasks.  An absent ``std_dev`` reads as null
+    and the bare token ``NaN`` as NaN.
     """
     return (spark.read.schema(RATING_DOCS)
-            .option("multiLine", "true").option("allowNonNumericNumbers", "true")
+            .option("multiLine", "false" if lines else "true").option("allowNonNumericNumbers", "true")
             .json(path))
 
 

@@ -155,3 +155,28 @@ def test_line_numbers_across_many_splits(spark):
     assert len(rows) == 600
     for r in rows:
         assert r.line_no == int(r.id) + 2 and r.title == f"Title, number {r.id}" and r.revenue is None
+
+
+def test_ratings_as_array_or_json_lines(spark):
+    import math
+    import os
+    import tempfile
+
+    from marquee.sources.files import read_ratings_json
+    docs = ['{"movie_id": 1, "ratings_summary": {"avg_rating": 3.5, "total_ratings": 2}, "last_rated": 10}',
+            '{"movie_id": 2, "ratings_summary": {"avg_rating": NaN, "total_ratings": 1, "std_dev": NaN}, '
+            '"last_rated": null}',
+            '{"movie_id": 3, "ratings_summary": null, "last_rated": 5}']
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    os.makedirs(f"{folder}/array")
+    os.makedirs(f"{folder}/lines")
+    with open(f"{folder}/array/ratings.json", "w", encoding="utf-8") as fh:
+        fh.write("[\n" + ",\n".join(docs) + "\n]\n")
+    with open(f"{folder}/lines/ratings.json", "w", encoding="utf-8") as fh:
+        fh.write("\n".join(docs) + "\n")
+    for df in (read_ratings_json(spark, f"{folder}/array"), read_ratings_json(spark, f"{folder}/lines", lines=True)):
+        rows = {r.movie_id: r for r in df.collect()}
+        assert set(rows) == {1, 2, 3}
+        assert rows[1].ratings_summary.std_dev is None and rows[1].ratings_summary.avg_rating == 3.5
+        assert math.isnan(rows[2].ratings_summary.avg_rating) and rows[2].last_rated is None
+        assert rows[3].ratings_summary is None

@@ -148,3 +148,13 @@ def test_stable_numbering_keeps_old_ids(spark):
     out = {r.genre_name: r.genre_id for r in
            model.stable_numbering(existing, candidates, "genre_id", "genre_name", ["genre_name"]).collect()}
     assert out == {"Drama": 1, "Western": 2, "Action": 3, "Comedy": 4}
+
+
+def test_kpi_filtered_through_a_bridge_counts_each_movie_once(spark):
+    rows = [(1, "A", dt.date(2020, 1, 1), 10.0, 30.0), (2, "B", dt.date(2020, 1, 1), 10.0, 5.0)]
+    star = star_of(spark, rows, [(1, "Drama, Comedy", None, None, None), (1, "Drama", None, None, None),
+                                 (2, "Western", None, None, None)])
+    drama_or_comedy = (reports.movie_genres(star).where(F.col("genre_name").isin("Drama", "Comedy"))
+                       .select(F.col("movie_id").alias("id")))
+    kpi = reports.kpi_summary(star, drama_or_comedy).first()
+    assert (kpi.num_movies, kpi.total_revenue, kpi.profitable_movies) == (1, 30.0, 1)
