@@ -180,3 +180,11 @@ def test_ratings_as_array_or_json_lines(spark):
         assert rows[1].ratings_summary.std_dev is None and rows[1].ratings_summary.avg_rating == 3.5
         assert math.isnan(rows[2].ratings_summary.avg_rating) and rows[2].last_rated is None
         assert rows[3].ratings_summary is None
+
+
+def test_standard_merge_text_for_a_bridge_and_a_dimension():
+    bridge = merge_statement(STAR_SPECS["br_movie_genres"], "temp_br_movie_genres")
+    assert bridge.startswith('MERGE INTO "br_movie_genres" t USING "temp_br_movie_genres" s ON ')
+    assert "WHEN MATCHED" not in bridge and "WHEN NOT MATCHED THEN INSERT" in bridge
+    dim = merge_statement(STAR_SPECS["dim_genre"], "temp_dim_genre")
+    assert 'WHEN MATCHED THEN UPDATE SET "genre_name" = CAST(s."genre_name" AS VARCHAR(32672))' in dim
