@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marquee.session import checkpoint_root
+from marquee.session import checkpoint
 
 _POS_BITS = 33  # monotonically_increasing_id: partition index above bit 33
 
@@ -39,8 +39,6 @@ def segment(df: DataFrame, order: Sequence[str | Column], num_segments: int | No
     The result is checkpointed to the cluster's checkpoint folder, so the
     tags are a fixed property of the returned DataFrame.
     """
-    spark = df.sparkSession
-    checkpoint_root(spark)  # fail early when no shared folder is configured
     order_cols = _as_cols(order)
     # Without a fixed count the range shuffle uses the session's partition
     # count and adaptive execution may merge neighbouring ranges of a small
@@ -57,7 +55,7 @@ def segment(df: DataFrame, order: Sequence[str | Column], num_segments: int | No
         .withColumn("_pos", F.col("_mid").bitwiseAND((1 << _POS_BITS) - 1))
         .drop("_mid")
     )
-    return tagged.checkpoint(eager=True)
+    return checkpoint(tagged)
 
 
 def row_numbers(

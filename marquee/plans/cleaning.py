@@ -26,6 +26,7 @@ from marquee.operators.clean import (
 from marquee.functions import ascii_digit_id
 from marquee.operators.enrich import backfill_nulls, backfill_zeros, money_patch, resolve_release_dates
 from marquee.schemas import CLEAN_ATTRIBUTES, CLEAN_MOVIES, CLEAN_RATINGS, conform
+from marquee.session import checkpoint
 
 
 class MovieStages:
@@ -75,7 +76,7 @@ class MovieStages:
         the raw feed for every branch.
         """
         valid = keep_first(validate_movies(self.first_per_title), [*self._per, "id"])
-        return valid.checkpoint(eager=True)
+        return checkpoint(valid)
 
     @cached_property
     def dated(self) -> DataFrame:

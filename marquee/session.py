@@ -7,6 +7,7 @@ a real cluster it lands on shared storage rather than a machine-local folder.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -41,6 +42,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     root = sc.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
+        if not root and sc.master.startswith("local"):
+            # A local session runs on one machine, so its own scratch folder is
+            # shared by every task; a cluster must name shared storage.
+            root = tempfile.mkdtemp(prefix="marquee-checkpoints-")
         if root:
             sc.setCheckpointDir(root)
             root = sc.getCheckpointDir()
@@ -70,3 +75,9 @@ def run_together(tasks: Sequence[Callable[[], object]]) -> list:
     with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
         futures = [pool.submit(t) for t in tasks]
         return [f.result() for f in futures]
+
+
+def checkpoint(df):
+    """``df.checkpoint(eager=True)`` into the cluster's checkpoint folder (resolved first)."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
