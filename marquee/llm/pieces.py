@@ -48,6 +48,7 @@ class PieceModel(dict):
             else:
                 self.ids[name], self.scores[name] = i, library.get_score(i)
                 self.text.append(name.replace(BLANK, " ").encode())
+        self.library = library
         self.length = [len(name) for name in names]
         self.name = names
         self.automaton = ahocorasick.Automaton()
@@ -70,13 +71,17 @@ class PieceModel(dict):
 
     def _merged(self, text: str) -> list[str]:
         """Join the adjacent pair with the best score, leftmost first, until none is a piece."""
-        parts = list(text)
-        while True:
-            found = [(-self.scores[a + b], i) for i, (a, b) in enumerate(zip(parts, parts[1:], strict=False)) if a + b in self.scores]
-            if not found:
-                return parts
-            i = min(found)[1]
+        parts, score = list(text), self.scores.get
+        scores = [score(a + b, -np.inf) for a, b in zip(parts, parts[1:], strict=False)]
+        while scores and (best := max(scores)) > -np.inf:
+            i = scores.index(best)
             parts[i:i + 2] = [parts[i] + parts[i + 1]]
+            del scores[i]
+            if i:
+                scores[i - 1] = score(parts[i - 1] + parts[i], -np.inf)
+            if i < len(scores):
+                scores[i] = score(parts[i] + parts[i + 1], -np.inf)
+        return parts
 
     def _stay_apart(self, left: int, right: int) -> bool:
         """Whether two pieces next to each other stay as they are; ``left`` may be -1 for none."""
