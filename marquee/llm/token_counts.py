@@ -35,48 +35,49 @@ def _frequent_parts(texts: DataFrame, model: bytes, common: int) -> DataFrame:
 
 
 def _lengths(parts: DataFrame, model: bytes) -> DataFrame:
-    """Number of tokens of each distinct part."""
+    """Number of tokens of each distinct part; the parts that stand for a document have none."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids = piece_model(model)
-        for batch in batches:
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("part"), pa.array([len(ids[p]) for p in batch.column("part").to_pylist()], pa.int64())], names=["part", "tokens"])
+        library = piece_model(model).library
+        for batch in (b.slice(at, 10_000) for b in batches for at in range(0, b.num_rows, 10_000)):
+            # No piece holds a line feed, so behind one a part is encoded as inside a text.  Space and line feed are two tokens.
+            ids = library.encode(["\n" + p for p in batch.column("part").to_pylist()], num_threads=1)
+            yield pa.RecordBatch.from_arrays([batch.column("part"), pa.array([len(x) - 2 for x in ids], pa.int64())], names=["part", "tokens"])
 
     return parts.select("part").mapInArrow(run, "part string, tokens bigint")
 
 
 def count_tokens(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_col: str = "text", common: int = 100_000) -> DataFrame:
-    """One row per input row: id, ``n_bytes`` (UTF-8) and ``n_tokens`` of the whole text.
+    """One row per id: ``n_bytes`` (UTF-8) and ``n_tokens`` of the whole text.
 
-    A null text has neither bytes nor tokens.  Rows that share an id count as one document: each
-    shows the tokens of all of them.  Rows with a null id are one such document.
+    A null text has neither bytes nor tokens.  Rows that share an id, or have none, count as one
+    document, whose bytes and tokens are added up.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind = texts.schema["id"].dataType.simpleString()
     table = _lengths(_frequent_parts(texts, model, common), model).toArrow()  # at most ``common`` rows
     known = texts.sparkSession.sparkContext.broadcast(dict(zip(table["part"].to_pylist(), table["tokens"].to_pylist(), strict=True)))
 
-    def common_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        split, lengths = piece_model(model).split, known.value
-        for part in (p for b in batches for p in slices(b, "text")):
-            texts = [t or "" for t in part.column("text").to_pylist()]
-            tokens = [sum(filter(None, map(lengths.get, split(t)))) for t in texts]
-            yield pa.RecordBatch.from_arrays(
-                [part.column("id"), pa.array([len(t.encode()) for t in texts], pa.int64()), pa.array(tokens, pa.int64())], names=["id", "n_bytes", "tokens"])
-
     def rare_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Rare parts of each document, and one row with its bytes and its tokens in common parts."""
         split, lengths = piece_model(model).split, known.value
         for part in (p for b in batches for p in slices(b, "text")):
-            rare = [Counter(p for p in split(t or "") if p not in lengths) for t in part.column("text").to_pylist()]
-            owners = pa.array([i for i, found in enumerate(rare) for _ in found], pa.int64())
+            names, owners, times, sizes, tokens = [], [], [], [], []
+            for i, text in enumerate(part.column("text").to_pylist()):
+                parts = split(text or "")
+                counts = list(map(lengths.get, parts))
+                rare = Counter(p for p, n in zip(parts, counts, strict=True) if n is None) if None in counts else {}
+                # Its own row goes by a name that no part has: it spreads over the tasks like the rare parts.
+                names += ["\n" + str(part.column("id")[i].as_py()), *rare]
+                owners += [i] * (len(rare) + 1)
+                times += [0, *rare.values()]
+                sizes += [len((text or "").encode()), *[0] * len(rare)]
+                tokens += [sum(filter(None, counts)), *[0] * len(rare)]
             yield pa.RecordBatch.from_arrays(
-                [pa.array([p for found in rare for p in found], pa.string()), part.column("id").take(owners),
-                 pa.array([n for found in rare for n in found.values()], pa.int32())], names=["part", "id", "n"])
+                [pa.array(names, pa.string()), part.column("id").take(pa.array(owners, pa.int64())), pa.array(times, pa.int32()),
+                 pa.array(sizes, pa.int64()), pa.array(tokens, pa.int64())], names=["part", "id", "n", "n_bytes", "common"])
 
     # Both sides of the join read the same shuffled parts.
-    rare = texts.mapInArrow(rare_parts, f"part string, id {kind}, n int").repartition("part")
-    sums = rare.join(_lengths(rare.select("part").distinct(), model), "part").groupBy("id").agg(F.sum(F.col("n") * F.col("tokens")).alias("rare"))
-    totals = texts.mapInArrow(common_tokens, f"id {kind}, n_bytes bigint, tokens bigint")
-    sums = sums.withColumnRenamed("id", "of")
-    return (totals.join(sums, F.col("id").eqNullSafe(F.col("of")), "left")
-            .select(F.col("id").alias(id_col), "n_bytes", (F.col("tokens") + F.coalesce("rare", F.lit(0))).alias("n_tokens")))
+    rare = texts.mapInArrow(rare_parts, f"part string, id {kind}, n int, n_bytes bigint, common bigint").repartition("part")
+    return (rare.join(_lengths(rare.select("part").distinct(), model), "part").groupBy("id")
+            .agg(F.sum("n_bytes").alias("n_bytes"), F.sum(F.col("common") + F.col("n") * F.col("tokens")).alias("n_tokens"))
+            .withColumnRenamed("id", id_col))
