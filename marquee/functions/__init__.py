@@ -12,6 +12,7 @@ from marquee.functions.parsing import (
     parse_iso_date,
     parse_list,
     parse_release_date,
+    percent,
     split_tokens,
     utc_date,
 )

@@ -110,3 +110,9 @@ def nan_to_null(col: str | Column) -> Column:
     """NaN becomes null; other values pass through."""
     c = _c(col)
     return F.when(~F.isnan(c), c)
+
+
+def percent(part, whole):
+    """100 * part / whole of two counts, rounded half up to 2 places once, in whole numbers; null if ``whole`` is 0."""
+    some = F.nullif(whole.cast("decimal(30,0)"), F.lit(0))
+    return (F.call_function("div", part.cast("decimal(30,0)") * 20000 + some, some * 2) / 100).cast("double")

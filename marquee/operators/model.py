@@ -52,10 +52,10 @@ def fact_movies(movies: DataFrame) -> DataFrame:
 
 # --- attribute items --------------------------------------------------------
 
-def name_tokens(attributes: DataFrame, text_col: str) -> DataFrame:
-    """(movie_id, name): one row per token of a comma-separated name list."""
+def name_tokens(attributes: DataFrame, text_col: str, *keep: str) -> DataFrame:
+    """(movie_id, columns to keep, name): one row per token of a comma-separated name list."""
     return attributes.select(
-        F.col("id").alias("movie_id"),
+        F.col("id").alias("movie_id"), *keep,
         F.explode(split_tokens(text_col)).alias("name"))
 
 

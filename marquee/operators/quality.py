@@ -13,18 +13,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.functions import ascii_digit_id, is_ascii_digits
+from marquee.functions import ascii_digit_id, is_ascii_digits, percent
 from marquee.operators.clean import MIN_AMOUNT
 from marquee.operators.ordering import values_at_ranks
 from marquee.schemas import STAR_SPECS, TableSpec
 
 
-def _pct(part, whole):
-    """100 * part / whole of two counts, rounded half-up to 2 places in exact decimal."""
-    exact = part.cast("decimal(38,0)") * 100 / whole.cast("decimal(38,0)")
-    return F.round(F.when(whole == 0, F.lit(None)).otherwise(exact), 2).cast("double")
-
-
 def null_profile(parsed: DataFrame, cols: Sequence[str] = ("id", "title", "release_date")) -> DataFrame:
     """Per column: null and non-null line counts and the null share in percent (2 places)."""
     aggs = [F.count(F.lit(1)).alias("_total")]
@@ -37,7 +31,7 @@ def null_profile(parsed: DataFrame, cols: Sequence[str] = ("id", "title", "relea
     return rows.select(
         "column_name", F.col("null_count").cast("long"),
         (F.col("_total") - F.col("null_count")).cast("long").alias("non_null_count"),
-        _pct(F.col("null_count"), F.col("_total")).alias("null_pct"))
+        percent(F.col("null_count"), F.col("_total")).alias("null_pct"))
 
 
 def zero_profile(parsed: DataFrame, budget: str = "budget", revenue: str = "revenue") -> DataFrame:
@@ -62,7 +56,7 @@ def retention_profile(before: DataFrame, after: DataFrame) -> DataFrame:
                         F.coalesce(F.sum("_a"), F.lit(0)).cast("long").alias("rows_after"))
     return counts.select(
         "rows_before", "rows_after", (F.col("rows_before") - F.col("rows_after")).alias("rows_removed"),
-        _pct(F.col("rows_after"), F.col("rows_before")).alias("pct_kept"))
+        percent(F.col("rows_after"), F.col("rows_before")).alias("pct_kept"))
 
 
 def rejected_rows(parsed: DataFrame, minimum: float = MIN_AMOUNT) -> DataFrame:

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from marquee.functions import percent
 from marquee.operators.ordering import next_value, row_numbers, running_sum
 
 Star = dict[str, DataFrame]
@@ -37,11 +38,6 @@ def mean2(col: str):
     return F.round(F.avg(F.col(col).cast("decimal(24,12)")), 2).cast("double")
 
 
-def pct2(part, whole):
-    """100 * part / whole of two counts, rounded half-up to 2 places, in exact decimal."""
-    return F.round(part.cast("decimal(38,0)") * 100 / whole.cast("decimal(38,0)"), 2).cast("double")
-
-
 def monthly_revenue(star: Star) -> DataFrame:
     """(year, month, month_name, num_movies, total_revenue) per month with movies."""
     return (movies_dated(star).groupBy("year", "month", "month_name")
@@ -77,7 +73,7 @@ def company_success(star: Star) -> DataFrame:
     named = per_company.join(star["dim_production_company"], "company_id", "inner")
     return (named.where(F.col("company_name") != "NaN")
             .select("company_name", F.col("num_movies").cast("long"),
-                    pct2(F.col("successes"), F.col("num_movies")).alias("success_rate"),
+                    percent(F.col("successes"), F.col("num_movies")).alias("success_rate"),
                     "total_revenue")
             .orderBy(F.desc("num_movies"), "company_name"))
 
@@ -146,7 +142,7 @@ def profitability_by_budget_band(star: Star, edges: list[float] | None = None) -
                 F.count_if(F.col("revenue") > F.col("budget")).alias("_wins")))
     return (per.select("band_start", "num_movies", "total_budget", "total_revenue",
                        (F.col("total_revenue") - F.col("total_budget")).alias("total_profit"),
-                       pct2(F.col("_wins"), F.col("num_movies")).alias("success_rate"))
+                       percent(F.col("_wins"), F.col("num_movies")).alias("success_rate"))
             .orderBy("band_start"))
 
 
@@ -339,8 +335,36 @@ def top_countries_by_count(star: Star, n: int = 5) -> DataFrame:
     return per_name.orderBy(F.desc("count"), "name").limit(n).select("name", F.col("count").cast("long"))
 
 
-def approx_company_movie_counts(star: Star, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct movies per company (HyperLogLog++, ``rsd`` relative error)."""
-    named = star["br_movie_companies"].join(star["dim_production_company"], "company_id", "inner")
-    return (named.where(F.col("company_name") != "NaN").groupBy("company_name")
-            .agg(F.approx_count_distinct("movie_id", rsd).cast("long").alias("approx_movies")))
+def approx_company_movie_counts(star: Star, size: int = 14) -> DataFrame:
+    """Approximate distinct movies per company, from sketches of 2**``size`` registers at most.
+
+    Small counts are exact but for hash collisions; large ones are off by about one percent.
+    """
+    counts = star["br_movie_companies"].groupBy("company_id").agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg("movie_id", size)).cast("long").alias("approx_movies"))
+    return (counts.join(star["dim_production_company"], "company_id").where(F.col("company_name") != "NaN")
+            .select("company_name", "approx_movies"))
+
+
+def rating_by_decade_and_genre(star: Star) -> DataFrame:
+    """Mean rating (each rated movie weighs the same) and total votes per release decade and genre."""
+    rated = (movies_dated(star).select("id", F.expr("year div 10 * 10").cast("int").alias("decade"))
+             .join(star["dim_ratings"].select("id", "avg_rating", "total_ratings"), "id")
+             .withColumnRenamed("id", "movie_id"))
+    return (movie_genres(star).join(rated, "movie_id").groupBy("decade", "genre_name")
+            .agg(F.avg("avg_rating").alias("avg_rating"), F.sum("total_ratings").alias("total_votes")))
+
+
+def country_revenue_share(star: Star) -> DataFrame:
+    """Revenue of each production country per release year, and its percentage of the year's revenue.
+
+    A movie's whole revenue counts once for each of its countries, so shares may add up to more than 100.
+    """
+    made = (star["br_movie_countries"].join(star["dim_production_countries"], "iso_3166_1")
+            .select("movie_id", F.col("name").alias("country_name")).distinct())
+    dated = movies_dated(star).select(F.col("id").alias("movie_id"), "year", "revenue")
+    per_country = made.join(dated, "movie_id").groupBy("year", "country_name").agg(F.sum("revenue").alias("total_revenue"))
+    whole = yearly_revenue(star).withColumnRenamed("total_revenue", "year_revenue")
+    return (per_country.join(whole, "year")
+            .select("year", "country_name", "total_revenue",
+                    F.try_divide(100 * F.col("total_revenue"), F.col("year_revenue")).alias("share_pct")))

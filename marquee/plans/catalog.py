@@ -129,6 +129,8 @@ company_success = _report(reports.company_success)
 genre_performance = _report(reports.genre_performance)
 avg_rating_by_year = _report(reports.avg_rating_by_year)
 language_performance = _report(reports.language_performance)
+rating_by_decade_and_genre = _report(reports.rating_by_decade_and_genre)
+country_revenue_share = _report(reports.country_revenue_share)
 company_year_trend = _report(reports.company_year_trend)
 profitability_by_budget_band = _report(reports.profitability_by_budget_band)
 genre_year_trend = _report(reports.genre_year_trend)

@@ -42,7 +42,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     root = sc.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
-        if not root and sc.master.startswith("local"):
+        if not root and (sc.master == "local" or sc.master.startswith("local[")):
             # A local session runs on one machine, so its own scratch folder is
             # shared by every task; a cluster must name shared storage.
             root = tempfile.mkdtemp(prefix="marquee-checkpoints-")

@@ -46,9 +46,7 @@ def _line_numbers(df: DataFrame, file_col: str, out: str) -> DataFrame:
     A file may be read in several splits; rows of a split keep file order and
     ``monotonically_increasing_id`` counts them up by one, so a summary with
     one row per split (its first id and row count) gives each split's offset
-    within its file.  The summary is joined back as a broadcast (its size is
-    the number of splits), so no file, however large, is sorted in one task
-    and the rows are never shuffled.  Both scans see the same splits, hence
+    within its file, and no file, however large, is sorted in one task.  Both scans see the same splits, hence
     the same ids.
     """
     tagged = (df.withColumn("_mid", F.monotonically_increasing_id())
@@ -57,7 +55,7 @@ def _line_numbers(df: DataFrame, file_col: str, out: str) -> DataFrame:
         F.min("_mid").alias("_first"), F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(file_col).orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.withColumn("_off", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    joined = tagged.join(F.broadcast(splits.drop("_n")), [file_col, "_split"])
+    joined = tagged.join(splits.drop("_n"), [file_col, "_split"])
     return joined.withColumn(out, (F.col("_off") + F.col("_mid") - F.col("_first") + 2).cast("long")).drop(
         "_mid", "_split", "_first", "_off")
 
@@ -92,12 +90,8 @@ def read_money_batches_csv(spark: SparkSession, folder: str) -> DataFrame:
     df = (spark.read.schema(text).options(**READ_OPTIONS).option("mode", "PERMISSIVE")
           .option("pathGlobFilter", "batch_*.csv").csv(folder))
     df = df.withColumn("_file", F.col("_metadata.file_name"))
-    undecodable = F.lit(False)
-    for c in text.fieldNames():
-        undecodable = undecodable | (F.col(c).isNotNull() & (~F.is_valid_utf8(F.col(c)) | F.col(c).contains("\ufffd")))
-    # One row per file that holds undecodable text: a table bounded by the file count.
-    bad = df.where(undecodable).select("_file").distinct().withColumn("_bad_file", F.lit(True))
-    df = _line_numbers(df, "_file", "line_no").join(F.broadcast(bad), "_file", "left")
+    bad = bad_files(spark, folder).select(F.element_at(F.split("path", "/"), -1).alias("_file"), F.lit(True).alias("_bad_file"))
+    df = _line_numbers(df, "_file", "line_no").join(bad, "_file", "left")
     df = df.withColumn("_bad_file", F.coalesce("_bad_file", F.lit(False)))
     typed = df.select(
         "_file", "line_no", "_bad_file", "_extra",
@@ -146,4 +140,4 @@ def write_csv(df: DataFrame, path: str) -> None:
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a CSV folder written by :func:`write_csv` back with ``schema``."""
     return (spark.read.schema(schema).options(**READ_OPTIONS)
-            .option("dateFormat", "yyyy-MM-dd").option("mode", "FAILFAST").csv(path))
+            .option("dateFormat", "yyyy-MM-dd").option("multiLine", "true").option("mode", "FAILFAST").csv(path))

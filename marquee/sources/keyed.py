@@ -5,9 +5,9 @@ Each micro-batch is reduced to one row per key and written to its own folder
 batch costs work proportional to the batch, not to the table, and a replay is
 harmless.  Readers take the base and the change folders newer than it, and
 reduce them per key with the table's rule (such as "newest version wins").
-Compaction folds the changes into a new base version; the base and the
-number of the last folded batch are versioned tables of their own, written
-base first, so a reader always sees a complete pair.
+Compaction folds the changes into a new base version, whose rows carry the
+number of the last folded batch: one write switches both, and a stop during
+compaction loses nothing.
 """
 
 from __future__ import annotations
@@ -20,7 +20,8 @@ from pyspark.sql import types as T
 
 from marquee.sources.versioned import current_version, version_path, write_version
 
-_UPTO = T.StructType([T.StructField("upto", T.LongType())])
+#: Column of a base version with the last batch folded into it.
+_FOLDED = T.StructField("_folded_batch", T.LongType())
 
 
 class KeyedTable:
@@ -51,23 +52,31 @@ class KeyedTable:
          .write.mode("overwrite").parquet(f"{self.root}/changes/batch={batch_id:012d}"))
 
     def _base(self, spark: SparkSession) -> tuple[DataFrame, int]:
-        v = min(current_version(spark, f"{self.root}/base"), current_version(spark, f"{self.root}/upto"))
+        v = current_version(spark, f"{self.root}/base")
         if v == 0:
             return spark.createDataFrame([], self.schema), -1
-        base = spark.read.schema(self.schema).parquet(version_path(f"{self.root}/base", v))
-        upto = spark.read.schema(_UPTO).parquet(version_path(f"{self.root}/upto", v)).first()["upto"]
-        return base, upto
+        base = spark.read.schema(T.StructType([*self.schema.fields, _FOLDED])).parquet(version_path(f"{self.root}/base", v))
+        folded = base.select(_FOLDED.name).first()
+        # An empty base has nothing folded into it that reading again could change.
+        return base.drop(_FOLDED.name), folded[0] if folded else -1
 
-    def _changes(self, spark: SparkSession, after: int) -> tuple[DataFrame | None, int]:
+    def next_batch(self, spark: SparkSession) -> int:
+        """A batch number after every earlier one, also those folded or left incomplete."""
+        _, folded = self._base(spark)
+        return max([folded, *self._batches(spark, complete=False)]) + 1
+
+    def _batches(self, spark: SparkSession, complete: bool = True) -> list[int]:
         jvm = spark.sparkContext._jvm
         path = jvm.org.apache.hadoop.fs.Path(f"{self.root}/changes")
         fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
         if not fs.exists(path):
-            return None, after
-        batches = sorted(int(s.getPath().getName().split("=", 1)[1]) for s in fs.listStatus(path)
-                         if s.getPath().getName().startswith("batch=")
-                         and fs.exists(s.getPath().suffix("/_SUCCESS")))
-        newer = [b for b in batches if b > after]
+            return []
+        return sorted(int(s.getPath().getName().split("=", 1)[1]) for s in fs.listStatus(path)
+                      if s.getPath().getName().startswith("batch=")
+                      and (not complete or fs.exists(s.getPath().suffix("/_SUCCESS"))))
+
+    def _changes(self, spark: SparkSession, after: int) -> tuple[DataFrame | None, int]:
+        newer = [b for b in self._batches(spark) if b > after]
         if not newer:
             return None, after
         schema = T.StructType(self.schema.fields + [T.StructField("batch", T.LongType())])
@@ -87,13 +96,7 @@ class KeyedTable:
     def pending_changes(self, spark: SparkSession) -> int:
         """Number of change folders not yet folded into the base."""
         _, upto = self._base(spark)
-        jvm = spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(f"{self.root}/changes")
-        fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        if not fs.exists(path):
-            return 0
-        return sum(1 for st in fs.listStatus(path) if st.getPath().getName().startswith("batch=")
-                   and int(st.getPath().getName().split("=", 1)[1]) > upto)
+        return sum(b > upto for b in self._batches(spark))
 
     def compact(self, spark: SparkSession) -> None:
         """Fold the change folders into a new base version (no-op when there are none)."""
@@ -101,7 +104,7 @@ class KeyedTable:
         changes, last = self._changes(spark, upto)
         if changes is None:
             return
-        write_version(self.reduce(base.unionByName(changes)), f"{self.root}/base")
-        write_version(spark.createDataFrame([(last,)], _UPTO), f"{self.root}/upto")
+        folded = self.reduce(base.unionByName(changes)).withColumn(_FOLDED.name, F.lit(last).cast("long"))
+        write_version(folded, f"{self.root}/base")
 
 

@@ -21,7 +21,8 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def _complete_versions(spark: SparkSession, root: str) -> list[int]:
+def _versions(spark: SparkSession, root: str, complete: bool = True) -> list[int]:
+    """Version numbers in order; with ``complete=False`` also those of writes that failed."""
     fs, p = _fs(spark, root)
     if not fs.exists(p):
         return []
@@ -29,14 +30,14 @@ def _complete_versions(spark: SparkSession, root: str) -> list[int]:
     for status in fs.listStatus(p):
         name = status.getPath().getName()
         if status.isDirectory() and name.startswith("v") and name[1:].isdigit():
-            if fs.exists(status.getPath().suffix("/_SUCCESS")):
+            if not complete or fs.exists(status.getPath().suffix("/_SUCCESS")):
                 versions.append(int(name[1:]))
     return sorted(versions)
 
 
 def current_version(spark: SparkSession, root: str) -> int:
     """Number of the newest complete version, 0 if the table has none."""
-    versions = _complete_versions(spark, root)
+    versions = _versions(spark, root)
     return versions[-1] if versions else 0
 
 
@@ -55,9 +56,9 @@ def read_current(spark: SparkSession, root: str, schema: T.StructType) -> DataFr
 def write_version(df: DataFrame, root: str) -> int:
     """Write ``df`` as the next version and return its number.
 
-    The new version becomes current only once it is complete.
+    The new version becomes current only once it is complete.  A folder left by a
+    failed write keeps its number, and the next write takes the one after it.
     """
-    spark = df.sparkSession
-    v = current_version(spark, root) + 1
+    v = max(_versions(df.sparkSession, root, complete=False), default=0) + 1
     df.write.mode("errorifexists").parquet(version_path(root, v))
     return v

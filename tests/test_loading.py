@@ -187,4 +187,4 @@ def test_standard_merge_text_for_a_bridge_and_a_dimension():
     assert bridge.startswith('MERGE INTO "br_movie_genres" t USING "temp_br_movie_genres" s ON ')
     assert "WHEN MATCHED" not in bridge and "WHEN NOT MATCHED THEN INSERT" in bridge
     dim = merge_statement(STAR_SPECS["dim_genre"], "temp_dim_genre")
-    assert 'WHEN MATCHED THEN UPDATE SET "genre_name" = CAST(s."genre_name" AS VARCHAR(32672))' in dim
+    assert 'WHEN MATCHED THEN UPDATE SET "genre_name" = s."genre_name"' in dim
