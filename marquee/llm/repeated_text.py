@@ -51,7 +51,7 @@ def _shared_windows(size: int, schema: pa.Schema):
             texts = np.searchsorted(starts, found.first)
             lists = part.column("anchors")
             keep = np.zeros(len(starts), bool)
-            for i in range(part.num_rows):
+            for i in np.flatnonzero(lists.is_valid().to_numpy(zero_copy_only=False)).tolist():
                 shared = lists[i].values.to_numpy(zero_copy_only=False).view(np.uint64)
                 keep[texts[i]:texts[i + 1]] = np.isin(anchors[texts[i]:texts[i + 1]], shared)
             owners = found.owners()[starts[keep]]
@@ -125,7 +125,8 @@ def remove_repeated_text(docs: DataFrame, size: int = 50, id_col: str = "doc_id"
               .where("least < most").select("anchor"))
     # No document has more anchors than windows, so these lists are no longer than the texts.
     listed = anchors.join(shared, "anchor").groupBy("id").agg(F.collect_set("anchor").alias("anchors"))
-    found = texts.join(listed, "id").mapInArrow(
+    # A left join like the last one: both read the same shuffled texts.
+    found = texts.join(listed, "id", "left").mapInArrow(
         _shared_windows(size, pa.schema([("window", pa.int64()), ("id", arrow), ("start", pa.int32())])),
         f"window bigint, id {kind}, start int")
     earliest = found.groupBy("window").agg(F.min("id").alias("earliest"), F.max("id").alias("latest")).where("earliest < latest")
