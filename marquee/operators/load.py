@@ -7,11 +7,13 @@ from __future__ import annotations
 import logging
 import uuid
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.schemas import LOAD_LEVELS, STAR_SPECS, TableSpec
+from marquee.operators.model import stable_numbering
+from marquee.schemas import LOAD_LEVELS, STAR_SPECS, ForeignKey, TableSpec
 from marquee.session import run_together
 from marquee.sources.versioned import read_current, write_version
 
@@ -51,12 +53,14 @@ def upsert_latest(target: DataFrame, updates: DataFrame, keys: Sequence[str], ve
 
 def key_violations(df: DataFrame, spec: TableSpec, parents: dict[str, DataFrame]) -> dict[str, int]:
     """Counts of primary-key and foreign-key violations of ``df`` (one job)."""
-    null_key = F.lit(False)
-    for k in spec.key:
-        null_key = null_key | F.col(k).isNull()
-    checks = [df.where(null_key).select(F.lit("null_key").alias("check")),
-              df.where(~null_key).groupBy(*spec.key).agg(F.count(F.lit(1)).alias("_n"))
-              .where(F.col("_n") > 1).select(F.lit("duplicate_key").alias("check"))]
+    checks = []
+    for kind, key in [("key", spec.key)] + ([("name", (spec.numbers,))] if spec.numbers else []):
+        null_key = F.lit(False)
+        for k in key:
+            null_key = null_key | F.col(k).isNull()
+        checks += [df.where(null_key).select(F.lit(f"null_{kind}").alias("check")),
+                   df.where(~null_key).groupBy(*key).agg(F.count(F.lit(1)).alias("_n"))
+                   .where(F.col("_n") > 1).select(F.lit(f"duplicate_{kind}").alias("check"))]
     for fk in spec.foreign_keys:
         parent = parents[fk.parent].select(
             *[F.col(pc).alias(c) for c, pc in zip(fk.columns, fk.parent_columns)])
@@ -83,57 +87,79 @@ def load_warehouse(tables: dict[str, DataFrame], root: str, mode: str = "upsert"
     """Load star tables into the versioned warehouse below ``root``.
 
     ``levels`` groups the tables so that parents come in earlier groups; the
-    tables of one group are loaded at the same time.  Each table is first
-    staged (written once to a folder of its own, removed afterwards).
-    ``upsert`` merges each table on its primary key; ``replace`` first
-    empties children before parents, then writes every table whole, parents
-    first.  Each incoming
-    table is checked against its keys (and its parents as they are after
-    their load); any violation raises :class:`KeyViolation` before that table
-    is written.  Returns the current tables after the load.
+    tables of one group are loaded at the same time.  All tables are first
+    staged (written once, removed afterwards) and checked against their keys and
+    parents; any violation raises :class:`KeyViolation` before the warehouse changes.
+
+    ``upsert`` merges each table on its primary key.  Each star numbers its genres
+    and companies anew, so these are merged by name: a name keeps the id it has in
+    the warehouse, and the links follow.  A movie with any link in the star has all
+    its links replaced; other movies keep theirs.  ``replace`` empties children
+    before parents, then writes every table whole, parents first.  Returns the
+    current tables after the load.
     """
     if mode not in ("upsert", "replace"):
         raise ValueError(f"unknown load mode {mode!r}")
     specs = specs or STAR_SPECS
     spark = next(iter(tables.values())).sparkSession
+    root = root.rstrip("/")
     order = [name for level in levels for name in level]
-    path = {name: f"{root.rstrip('/')}/{name}" for name in order}
-    if mode == "replace":
-        for level in reversed(levels):
-            run_together([lambda n=name: write_version(spark.createDataFrame([], specs[n].schema), path[n])
-                          for name in level])
-    current: dict[str, DataFrame] = {}
+    stage = f"{root}/_stage/{uuid.uuid4().hex}"
+
+    def staged(name: str) -> DataFrame:
+        tables[name].select(*specs[name].columns).write.parquet(f"{stage}/{name}")
+        return spark.read.schema(specs[name].schema).parquet(f"{stage}/{name}")
+
+    def read(name: str) -> DataFrame:
+        return read_current(spark, f"{root}/{name}", specs[name].schema)
+
+    def merged(name: str) -> DataFrame:
+        spec, rows = specs[name], incoming[name]
+        if spec.numbers:
+            return stable_numbering(current[name], rows, spec.key[0], spec.numbers, [spec.numbers])
+        for fk in spec.foreign_keys:
+            if specs[fk.parent].numbers:
+                rows = _renumbered(rows, fk, incoming[fk.parent], current[fk.parent], specs[fk.parent].numbers)
+        if spec.owner:
+            return replace_rows_of(current[name], rows, spec.owner, linked)
+        return upsert(current[name], rows, spec.key)
 
     def load_one(name: str) -> DataFrame:
-        spec = specs[name]
-        # Stage the incoming rows once, so the key check and the merge read a
-        # written copy instead of recomputing the incoming plan twice.
-        stage = f"{root.rstrip('/')}/_stage/{name}-{uuid.uuid4().hex[:8]}"
-        tables[name].select(*spec.columns).write.parquet(stage)
-        try:
-            incoming = spark.read.schema(spec.schema).parquet(stage)
-            # Target rows already satisfy the keys, so checking the incoming rows
-            # (against the parents as loaded) keeps the check proportional to the load.
-            bad = key_violations(incoming, spec, current)
-            if bad:
-                raise KeyViolation(f"{name}: {bad}")
-            if mode == "upsert":
-                new = upsert(read_current(spark, path[name], spec.schema), incoming, spec.key)
-            else:
-                new = incoming
-            write_version(new, path[name])
-        finally:
-            _remove(spark, stage)
+        write_version(merged(name) if mode == "upsert" else incoming[name], f"{root}/{name}")
         log.info("loaded %s (%s)", name, mode)
-        return read_current(spark, path[name], spec.schema)
-
-    for level in levels:
-        for name, df in zip(level, run_together([lambda n=name: load_one(n) for name in level])):
-            current[name] = df
+        return read(name)
+
+    try:
+        incoming = dict(zip(order, run_together([lambda n=name: staged(n) for name in order])))
+        current = {name: read(name) for name in order}
+        # Rows in the warehouse satisfy the keys already.  Numbers hold within the star only.
+        parents = {name: incoming[name] if mode == "replace" or specs[name].numbers
+                   else current[name].unionByName(incoming[name]) for name in order}
+        found = run_together([lambda n=name: key_violations(incoming[n], specs[n], parents) for name in order])
+        bad = {name: counts for name, counts in zip(order, found) if counts}
+        if bad:
+            raise KeyViolation(str(bad))
+        owners = [incoming[name].select(F.col(specs[name].owner).alias("_owner")) for name in order if specs[name].owner]
+        linked = reduce(DataFrame.unionByName, owners) if owners else None
+        if mode == "replace":
+            for level in reversed(levels):
+                run_together([lambda n=name: write_version(spark.createDataFrame([], specs[n].schema), f"{root}/{n}")
+                              for name in level])
+        for level in levels:
+            current.update(zip(level, run_together([lambda n=name: load_one(n) for name in level])))
+    finally:
+        _remove(spark, stage)
     return current
 
 
-def replace_rows_of(target: DataFrame, incoming: DataFrame, owner: str) -> DataFrame:
-    """Replace all rows of each ``owner`` present in ``incoming`` (e.g. a movie's bridge rows)."""
-    kept = target.join(incoming.select(owner).distinct(), owner, "left_anti")
+def _renumbered(rows: DataFrame, fk: ForeignKey, incoming: DataFrame, current: DataFrame, name_col: str) -> DataFrame:
+    """``rows`` with the ids that the names of the ``incoming`` parent have in the ``current`` one."""
+    (column,), (key,) = fk.columns, fk.parent_columns
+    ids = incoming.select(F.col(key).alias(column), name_col).join(current.select(F.col(key).alias("_id"), name_col), name_col)
+    return rows.join(ids.drop(name_col), column).withColumn(column, F.col("_id")).select(*rows.columns)
+
+
+def replace_rows_of(target: DataFrame, incoming: DataFrame, owner: str, owners: DataFrame) -> DataFrame:
+    """Put ``incoming`` in place of all rows whose ``owner`` is in the only column of ``owners``."""
+    kept = target.join(owners.toDF(owner), owner, "left_anti")
     return kept.unionByName(incoming.select(*target.columns))

@@ -118,12 +118,18 @@ class ForeignKey:
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A warehouse table: its typed columns, primary key and foreign keys."""
+    """A warehouse table: its typed columns, primary key and foreign keys.
+
+    ``numbers`` is the column whose values the primary key numbers; ``owner`` is
+    the column of the movie whose rows belong together.
+    """
 
     name: str
     schema: T.StructType
     key: tuple[str, ...]
     foreign_keys: tuple[ForeignKey, ...] = field(default_factory=tuple)
+    numbers: str | None = None
+    owner: str | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -143,9 +149,10 @@ STAR_SPECS: dict[str, TableSpec] = {
                                  ("quarter", _I), ("month", _I), ("month_name", _S), ("day", _I),
                                  ("week_of_year", _I), ("day_of_week", _I), ("day_name", _S),
                                  ("is_weekend", T.BooleanType())), ("date_id",)),
-        TableSpec("dim_genre", _s(("genre_id", _I), ("genre_name", _S)), ("genre_id",)),
+        TableSpec("dim_genre", _s(("genre_id", _I), ("genre_name", _S)), ("genre_id",),
+                  numbers="genre_name"),
         TableSpec("dim_production_company", _s(("company_id", _I), ("company_name", _S)),
-                  ("company_id",)),
+                  ("company_id",), numbers="company_name"),
         TableSpec("dim_production_countries", _s(("iso_3166_1", _S), ("name", _S)), ("iso_3166_1",)),
         TableSpec("dim_spoken_language", _s(("iso_639_1", _S), ("name", _S)), ("iso_639_1",)),
         TableSpec("fact_movies", _s(("id", _L), ("title", _S), ("date_id", _I), ("budget", _D),
@@ -156,19 +163,19 @@ STAR_SPECS: dict[str, TableSpec] = {
                   (ForeignKey(("id",), "fact_movies", ("id",)),)),
         TableSpec("br_movie_genres", _s(("movie_id", _L), ("genre_id", _I)), ("movie_id", "genre_id"),
                   (ForeignKey(("movie_id",), "fact_movies", ("id",)),
-                   ForeignKey(("genre_id",), "dim_genre", ("genre_id",)))),
+                   ForeignKey(("genre_id",), "dim_genre", ("genre_id",))), owner="movie_id"),
         TableSpec("br_movie_companies", _s(("movie_id", _L), ("company_id", _I)),
                   ("movie_id", "company_id"),
                   (ForeignKey(("movie_id",), "fact_movies", ("id",)),
-                   ForeignKey(("company_id",), "dim_production_company", ("company_id",)))),
+                   ForeignKey(("company_id",), "dim_production_company", ("company_id",))), owner="movie_id"),
         TableSpec("br_movie_countries", _s(("movie_id", _L), ("iso_3166_1", _S)),
                   ("movie_id", "iso_3166_1"),
                   (ForeignKey(("movie_id",), "fact_movies", ("id",)),
-                   ForeignKey(("iso_3166_1",), "dim_production_countries", ("iso_3166_1",)))),
+                   ForeignKey(("iso_3166_1",), "dim_production_countries", ("iso_3166_1",))), owner="movie_id"),
         TableSpec("br_movie_languages", _s(("movie_id", _L), ("iso_639_1", _S)),
                   ("movie_id", "iso_639_1"),
                   (ForeignKey(("movie_id",), "fact_movies", ("id",)),
-                   ForeignKey(("iso_639_1",), "dim_spoken_language", ("iso_639_1",)))),
+                   ForeignKey(("iso_639_1",), "dim_spoken_language", ("iso_639_1",))), owner="movie_id"),
     ]
 }
 

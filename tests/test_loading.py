@@ -65,6 +65,31 @@ def test_warehouse_upsert_twice_equals_star(spark):
         assert sorted(map(tuple, after[name].collect()), key=str) == sorted(map(tuple, df.collect()), key=str)
 
 
+def _links(tables, bridge, dim, key, name):
+    rows = tables[bridge].join(tables[dim], key).select("movie_id", name).collect()
+    return sorted(map(tuple, rows))
+
+
+def test_names_keep_their_ids_when_a_later_star_numbers_them_anew(spark):
+    from tests.test_model_and_reports import star_of
+    day = dt.date(2020, 1, 1)
+    movies = [(i, f"M{i}", day, 1e6, 2e6) for i in (1, 2, 3)]
+    root = new_run_dir(spark, "wh-test")
+    first = load_warehouse(star_of(spark, movies[:1] + movies[2:], [
+        (1, "Drama", "North", "[]", "[]"), (3, "Western, Drama", "West", "[]", "[]")], []), root)
+    ids = {r.genre_name: r.genre_id for r in first["dim_genre"].collect()}
+    # Action and East now come first in their star; movie 3 has lost Western and has no genre left.
+    after = load_warehouse(star_of(spark, movies, [
+        (1, "Drama", "North", "[]", "[]"), (2, "Action", "East", "[]", "[]"), (3, "", "West", "[]", "[]")], []), root)
+    assert _links(after, "br_movie_genres", "dim_genre", "genre_id", "genre_name") == [(1, "Drama"), (2, "Action")]
+    assert _links(after, "br_movie_companies", "dim_production_company", "company_id", "company_name") == [
+        (1, "North"), (2, "East"), (3, "West")]
+    assert {r.genre_name: r.genre_id for r in after["dim_genre"].collect()} == {**ids, "Action": 3}
+    # A star of one movie leaves the links of the others alone.
+    last = load_warehouse(star_of(spark, movies[1:2], [(2, "Western", "East", "[]", "[]")], []), root)
+    assert _links(last, "br_movie_genres", "dim_genre", "genre_id", "genre_name") == [(1, "Drama"), (2, "Western")]
+
+
 def test_replace_drops_rows_the_star_lacks(spark):
     star = _tiny_star(spark)
     root = new_run_dir(spark, "wh-test")
@@ -84,7 +109,11 @@ def test_key_violation_raises_and_leaves_table(spark):
         spark.createDataFrame([(42, 1)], "movie_id long, genre_id int"))
     with pytest.raises(KeyViolation):
         load_warehouse(bad, root)
-    assert current_version(spark, f"{root}/br_movie_genres") == 0
+    assert current_version(spark, f"{root}/dim_genre") == current_version(spark, f"{root}/br_movie_genres") == 0
+    load_warehouse(star, root)
+    with pytest.raises(KeyViolation):
+        load_warehouse(bad, root, mode="replace")
+    assert read_current(spark, f"{root}/fact_movies", star["fact_movies"].schema).count() == star["fact_movies"].count()
 
 
 def _derby(spark):
