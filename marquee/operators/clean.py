@@ -106,13 +106,13 @@ def attributes_are_empty(genres: str = "genres", companies: str = "production_co
             & is_empty_list(countries) & is_empty_list(languages))
 
 
-def flatten_ratings(docs: DataFrame) -> DataFrame:
+def flatten_ratings(docs: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Rating documents to flat rows: ``movie_id`` becomes ``id``; the summary's
-    fields are lifted (all null when the summary is null)."""
+    fields are lifted (all null when the summary is null).  ``carry`` columns pass through."""
     return docs.select(
         F.col("movie_id").alias("id"),
         F.col("ratings_summary.avg_rating").alias("avg_rating"),
         F.col("ratings_summary.total_ratings").alias("total_ratings"),
         F.col("ratings_summary.std_dev").alias("std_dev"),
-        F.col("last_rated"),
+        F.col("last_rated"), *carry,
     )

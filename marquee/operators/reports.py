@@ -368,3 +368,22 @@ def country_revenue_share(star: Star) -> DataFrame:
     return (per_country.join(whole, "year")
             .select("year", "country_name", "total_revenue",
                     F.try_divide(100 * F.col("total_revenue"), F.col("year_revenue")).alias("share_pct")))
+
+
+def dashboard_cube(star: Star) -> DataFrame:
+    """KPIs for every choice of release year, genre and country that matches a movie; null means all.
+
+    Each row counts a movie once.  A movie stands in one row for each of its own choices, so the
+    cube grows with the movies' lists, and the sums combine before the shuffle.
+    """
+    genres = movie_genres(star).groupBy(F.col("movie_id").alias("id")).agg(F.collect_set("genre_name").alias("genres"))
+    countries = (star["br_movie_countries"].join(star["dim_production_countries"], "iso_3166_1")
+                 .groupBy(F.col("movie_id").alias("id")).agg(F.collect_set("name").alias("countries")))
+    movies = (movies_dated(star).select("id", F.array("year").alias("years"), "budget", "revenue")
+              .join(star["dim_ratings"].select("id", "avg_rating"), "id", "left")
+              .join(genres, "id", "left").join(countries, "id", "left"))
+    for values, choice in (("years", "year"), ("genres", "genre_name"), ("countries", "country_name")):
+        movies = movies.withColumn(choice, F.expr(f"explode(concat(coalesce({values}, array()), array(null)))")).drop(values)
+    return movies.groupBy("year", "genre_name", "country_name").agg(
+        F.count("*").alias("num_movies"), F.sum("budget").alias("total_budget"),
+        F.sum("revenue").alias("total_revenue"), F.avg("avg_rating").alias("avg_rating"))

@@ -14,10 +14,11 @@ import dataclasses
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.operators import model, quality, reports
+from marquee.operators import history, model, quality, reports
 from marquee.plans import cleaning, jobs
+from marquee.schemas import RATING_DELIVERIES
 from marquee.session import apply_recommended_conf, new_run_dir
-from marquee.sources.tables import read_raw
+from marquee.sources.tables import read_raw, read_table, table_path
 
 
 def _star(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
@@ -419,3 +420,33 @@ def incremental_genre_keys(spark: SparkSession, data_dir: str) -> DataFrame:
         incremental.incremental_load(spark, raw.movies_raw, raw.date_hits, raw.money_batches, root, upto=upto)
         keys = incremental.incremental_genre_keys(spark, raw.movie_attributes, root, upto=upto)
     return keys
+
+
+def incremental_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the daily rating documents in two runs (to the split day, then the rest)."""
+    import datetime as dt
+
+    from marquee.plans import incremental
+    apply_recommended_conf(spark)
+    raw = read_raw(spark, data_dir)
+    root = new_run_dir(spark, "incremental")
+    movies = incremental.incremental_load(spark, raw.movies_raw, raw.date_hits, raw.money_batches, root)
+    docs = spark.read.schema(RATING_DELIVERIES).parquet(table_path(data_dir, "rating_deliveries"))
+    first = dt.date.fromisoformat(SPLIT_DAY) - dt.timedelta(days=1)
+    incremental.incremental_ratings(spark, docs, movies, root, upto=first)
+    return incremental.incremental_ratings(spark, docs, movies, root)
+
+
+# --- tables for analysts --------------------------------------------------------
+
+def movie_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the history of every movie's record in the raw feed; returns the written table."""
+    apply_recommended_conf(spark)
+    periods = history.movie_history(read_table(spark, data_dir, "movies_raw"))
+    return jobs.write_table(periods, f"{new_run_dir(spark, 'movie_history')}/history")
+
+
+def dashboard_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the KPIs of every dashboard filter choice; returns the written table."""
+    cube = reports.dashboard_cube(_star(spark, data_dir))
+    return jobs.write_table(cube, f"{new_run_dir(spark, 'dashboard_cube')}/cube")

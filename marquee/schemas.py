@@ -51,6 +51,9 @@ RATING_DOCS = T.StructType([
     T.StructField("last_rated", T.LongType()),
 ])
 
+#: Rating documents as they arrive day by day.
+RATING_DELIVERIES = T.StructType([*RATING_DOCS.fields, T.StructField("delivered_at", T.TimestampType())])
+
 MONEY_BATCHES = T.StructType([
     T.StructField("id", T.LongType()),
     T.StructField("title", T.StringType()),
