@@ -80,7 +80,8 @@ def row_numbers(
     cond = seg["_seg"] == s["_s__seg"]
     for c in pb:
         cond = cond & seg[c].eqNullSafe(s[f"_s_{c}"])
-    joined = seg.join(s, cond, "inner")
+    # Without groups the summary has one row per range.
+    joined = seg.join(s if pb else F.broadcast(s), cond, "inner")
     result = joined.withColumn(
         out, (F.col("_s__off") + F.col("_pos") - F.col("_s__first") + 1).cast("long"))
     return result.drop(*[c for c in joined.columns if c.startswith("_s_")], "_seg", "_pos")
@@ -111,7 +112,8 @@ def running_sum(
     cond = local["_seg"] == s["_s__seg"]
     for c in pb:
         cond = cond & local[c].eqNullSafe(s[f"_s_{c}"])
-    joined = local.join(s, cond, "inner")
+    # Without groups the summary has one row per range.
+    joined = local.join(s if pb else F.broadcast(s), cond, "inner")
     total = F.col("_s__off") + F.col("_local")
     if not inclusive:
         total = total - F.col(weight)
