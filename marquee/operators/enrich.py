@@ -113,16 +113,17 @@ def resolve_keys(df: DataFrame, key: str, resolver: Resolver, answer_schema: T.S
                  slices: int | None = None) -> DataFrame:
     """Look up each distinct ``key`` once through ``resolver``, in parallel.
 
-    The distinct keys are spread over ``slices`` tasks (so concurrency is the
-    number of task slots), and each task hands Arrow batches of keys to the
+    The distinct keys are spread over ``slices`` tasks, by default one for each task
+    slot, and each task hands Arrow batches of keys to the
     resolver.  ``answer_schema`` lists the key column, the answer columns and
     ``status``.  Tasks may be re-run, so resolvers must be idempotent; save
     the answers (see :func:`marquee.plans.lookups.checkpointed_money_lookup`) before
     relying on them.
     """
     keys = df.select(key).where(F.col(key).isNotNull()).distinct()
-    if slices:
-        keys = keys.repartition(slices, key)
+    # Adaptive execution merges small partitions into one task, but not those of a repartition of their
+    # own; by the key itself it would fall together with that of distinct.
+    keys = keys.repartition(slices or df.sparkSession.sparkContext.defaultParallelism, F.xxhash64(key))
     names = [f.name for f in answer_schema.fields]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
