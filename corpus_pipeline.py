@@ -6,7 +6,7 @@ keeps, with the same columns; the last returns the packed pieces.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.llm.exact_duplicates import exact_duplicates
@@ -18,33 +18,57 @@ from marquee.llm.repeated_text import remove_repeated_text
 from marquee.session import new_run_dir
 
 
-def _kept(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """Rows of ``docs`` whose id has a verdict to keep it."""
-    kept = verdicts.where("kept").select(F.col("doc_id").alias("kept_id"))
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
+def _with_key(spark: SparkSession, docs: DataFrame, order: Column) -> tuple[DataFrame, str]:
+    """``docs`` and the name of a column that tells all its rows apart.
+
+    That is ``doc_id`` where no row lacks or repeats it.  Otherwise the rows are numbered in
+    the given order of ids and written, so that a row has the same number whenever it is read.
+    """
+    ids = docs.groupBy("doc_id").agg(F.count("*").alias("n"))
+    if not ids.agg(F.max(F.col("doc_id").isNull() | (F.col("n") > 1))).first()[0]:
+        return docs, "doc_id"
+    # The place in the input spreads rows with one id over several ranges.
+    path = new_run_dir(spark, "keyed")
+    (docs.withColumn("row_key", F.monotonically_increasing_id()).repartitionByRange(order, "row_key")
+     .sortWithinPartitions(order, "row_key").withColumn("row_key", F.monotonically_increasing_id()).write.parquet(path))
+    return spark.read.parquet(path), "row_key"
+
+
+def _kept(docs: DataFrame, verdicts: DataFrame, key: str) -> DataFrame:
+    """Rows of ``docs`` whose key has a verdict to keep it, without a key that was added."""
+    kept = docs.join(verdicts.where("kept").select(key), key, "left_semi")
+    return kept.drop("row_key") if key == "row_key" else kept
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop short and repetitive documents and those of hosts that mostly have such."""
-    return _kept(docs, quality_rules(docs))
+    docs, key = _with_key(spark, docs, F.asc("doc_id"))
+    return _kept(docs, quality_rules(docs, id_col=key), key)
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of equal texts."""
-    return _kept(docs, exact_duplicates(docs))
+    """Keep one row of each group of equal texts: that with the greatest id."""
+    docs, key = _with_key(spark, docs, F.asc_nulls_first("doc_id"))
+    return _kept(docs, exact_duplicates(docs, id_col=key), key)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group linked by 80 percent of common five-word shingles."""
-    return _kept(docs, near_duplicates(docs, size=5, percent=80))
+    """Keep one row of each group linked by 80 percent of common five-word shingles: that with the least id."""
+    docs, key = _with_key(spark, docs, F.asc_nulls_last("doc_id"))
+    return _kept(docs, near_duplicates(docs, size=5, percent=80, id_col=key), key)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove passages of 50 words and more that an earlier document holds; documents left without a word go."""
-    cut = remove_repeated_text(docs, size=50).where("n_words > n_removed or n_removed = 0").select(
-        F.col("doc_id").alias("cut_id"), F.col("text").alias("cut_text"))
-    columns = {"text": F.col("cut_text"), "n_chars": F.char_length("cut_text").cast("bigint")}
-    return docs.join(cut, F.col("doc_id").eqNullSafe(F.col("cut_id"))).select(*[columns.get(c, F.col(c)).alias(c) for c in docs.columns])
+    """Remove passages of 50 words and more that an earlier document holds; documents left without a word go.
+
+    Documents are in the order of their ids, those without an id last.
+    """
+    columns = docs.columns
+    docs, key = _with_key(spark, docs, F.asc_nulls_last("doc_id"))
+    cut = remove_repeated_text(docs, size=50, id_col=key).where("n_words > n_removed or n_removed = 0").select(
+        F.col(key).alias("cut_key"), F.col("text").alias("cut_text"))
+    changed = {"text": F.col("cut_text"), "n_chars": F.char_length("cut_text").cast("bigint")}
+    return docs.join(cut, F.col(key) == F.col("cut_key")).select(*[changed.get(c, F.col(c)).alias(c) for c in columns])
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

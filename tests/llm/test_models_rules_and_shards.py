@@ -13,7 +13,7 @@ from marquee.llm.host_rules import quality_rules
 from marquee.llm.languages import best_path, fit_languages, identify_languages
 from marquee.llm.quality_model import fit_quality, score_quality
 from marquee.llm.sharding import assign_shards, jump_hash, write_shards
-from tests.llm.samples import documents, texts, word_list
+from tests.llm.samples import documents, prose, texts, word_list
 
 
 def test_quality_on_held_out_labels(spark, sf_dir):
@@ -118,3 +118,26 @@ def test_pipeline_stages_on_odd_documents(spark, tmp_path):
             assert docs.columns == before.columns
             assert docs.count() <= before.count()
     assert "sequence_id" in docs.columns
+
+
+def test_pipeline_keeps_one_row_of_each_text_where_ids_repeat_or_are_missing(spark, tmp_path):
+    a, b, c, d = (prose(i, 120) for i in range(4))
+    rows = [(1, a), (1, a), (1, b), (2, a), (None, a), (None, c), (None, c), (None, "short"), (3, d), (3, "short")] * 2
+    docs = spark.createDataFrame([(i, t, "en", "host", len(t)) for i, t in rows], "doc_id bigint, text string, lang string, source string, n_chars bigint")
+    left = []
+    for number, (_, stage) in enumerate(corpus_pipeline.STAGES):
+        path = os.path.join(tmp_path, str(number))
+        stage(spark, docs, "").write.parquet(path)
+        docs = spark.read.parquet(path)
+        left.append(sorted((r.doc_id or 0, r.text) for r in docs.collect()) if number < 4 else docs.where("piece = 0").count())
+    assert left[0] == sorted((i or 0, t) for i, t in rows if t != "short")
+    assert left[1] == left[2] == left[3] == sorted([(2, a), (1, b), (0, c), (3, d)])
+    assert left[4] == 4
+
+
+def test_pipeline_stages_deduplicate_repeated_rows_by_themselves(spark):
+    text = prose(1, 120)
+    docs = spark.createDataFrame([(1, text, "en", "host", len(text))] * 3 + [(None, text, "en", "host", len(text))] * 2,
+                                 "doc_id bigint, text string, lang string, source string, n_chars bigint")
+    for _, stage in corpus_pipeline.STAGES[1:4]:
+        assert [(r.doc_id, r.text) for r in stage(spark, docs, "").collect()] == [(1, text)]
