@@ -118,7 +118,8 @@ def best_path(scores: np.ndarray, switch: float = SWITCH) -> np.ndarray:
     main = int(scores.sum(0).argmax())
     gained = np.cumsum(scores - scores[:, [main]], axis=0, dtype=np.float64)
     lowest = np.minimum(np.minimum.accumulate(np.vstack([np.zeros(scores.shape[1]), gained[:-1]]), axis=0), 0)
-    if (gained - lowest).max() <= switch:  # no stretch of another column pays for its change
+    # A path with n changes has at most n + 1 stretches of other columns: at half a change each, they never pay.
+    if (gained - lowest).max() <= switch / 2:
         return np.full(len(scores), main)
     total, came = np.zeros(scores.shape[1]), np.empty(scores.shape, np.int32)
     stay = np.arange(scores.shape[1])

@@ -61,6 +61,8 @@ def test_best_path_is_optimal():
         worth = lambda path: sum(scores[i, p] for i, p in enumerate(path)) - switch * sum(a != b for a, b in zip(path, path[1:], strict=False))
         best = max(worth(path) for path in np.ndindex(*[3] * len(scores)))
         assert abs(worth(best_path(scores, switch).tolist()) - best) < 1e-9
+    # Two columns that share one change beat the column with the best total.
+    assert best_path(np.array([[0, 5, -10], [0, -10, 5]]), 6).tolist() == [1, 2]
 
 
 def test_base_figures_of_host_rules(spark):
