@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from marquee.llm.exact_duplicates import exact_duplicates
 from marquee.llm.host_rules import SPACES, quality_rules
 from marquee.llm.languages import fit_languages, identify_languages
+from marquee.llm.lexical_search import rank_documents
 from marquee.llm.near_duplicates import near_duplicates
 from marquee.llm.packing import pack
 from marquee.llm.pieces import decode_pieces, encode_pieces, read_model
 from marquee.llm.quality_model import fit_quality, score_quality
+from marquee.llm.repeated_lines import remove_repeated_lines
 from marquee.llm.repeated_text import remove_repeated_text
 from marquee.llm.sharding import assign_shards
 from marquee.llm.token_counts import count_tokens
@@ -92,3 +94,14 @@ def host_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
 def exact_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Groups of equal texts, whatever the case of A-Z."""
     return exact_duplicates(documents(spark, sf_dir))
+
+
+def benchmark_matches(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 20 documents that share most terms with each benchmark item."""
+    return rank_documents(documents(spark, sf_dir), spark.read.parquet(table_path(sf_dir, "benchmark")))
+
+
+def common_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Documents without the lines that five or more of them hold, except in the last of these."""
+    return remove_repeated_lines(documents(spark, sf_dir)).select(
+        "doc_id", "n_lines", "n_dropped", F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))
