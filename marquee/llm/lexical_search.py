@@ -188,9 +188,11 @@ def _search_block(docs: DataFrame, items: list, k: int) -> DataFrame:
     schema = pa.schema([("item", pa.int32()), ("id", arrow), ("score", pa.int64())])
     shape = f"item int, id {kind}, score bigint"
     # The longest vectors give each query a score that its best documents reach.
-    first = ordered.orderBy(F.desc("length")).limit(BUCKET).mapInArrow(_search(corpus, queries, [0] * len(items), k, schema), shape)
-    reached = first.groupBy("item").agg(F.min("score"), F.count("*")).collect()  # a row for each query of the block
-    least = {item: score for item, score, n in reached if n >= k}
+    cut = ordered.approxQuantile("length", [max(0.0, 1 - BUCKET / max(n_docs, 1))], 0.001) or [0.0]
+    first = ordered.where(F.col("length") >= cut[0]).mapInArrow(_search(corpus, queries, [0] * len(items), k, schema), shape)
+    place = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("score")))
+    # A row for each query of the block.
+    least = dict(first.withColumn("rank", place).where(F.col("rank") == k).select("item", "score").collect())
     return ordered.mapInArrow(_search(corpus, queries, [least.get(i, 0) for i in range(len(items))], k, schema), shape)
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.llm.words import slices
-from marquee.session import new_run_dir
+from marquee.session import checkpoint, new_run_dir
 
 FANOUT = 3
 SPACES = b" \t\n\x0b\x0c\r"
@@ -127,7 +127,8 @@ def remove_repeated_lines(docs: DataFrame, min_docs: int = 5, min_chars: int = 4
     for batch in range(batches):
         runs.add(lines.where(F.col("batch") == batch).select("line", "id"))
 
-    gone = (lines.join(runs.common(), "line").where("id < last")
+    # A table of its own, so that the join can split a line that very many documents hold.
+    gone = (lines.join(checkpoint(runs.common()), "line").where("id < last")
             .groupBy("id").agg(F.collect_set("line").alias("gone")))
     return (texts.join(gone, "id", "left")
             .mapInArrow(_without_lines(min_chars, pa.schema([("id", arrow), ("text", pa.string()), ("n_lines", pa.int64()), ("n_dropped", pa.int64())])),
