@@ -22,7 +22,7 @@ def text_figures(texts: DataFrame) -> DataFrame:
     return (
         texts.withColumn("text", F.coalesce("text", F.lit("")))
         .withColumn("words", F.array_remove(F.split("text", SPACES), ""))
-        .withColumn("lines", F.expr(r"filter(split(text, '\n'), x -> length(btrim(x, ' \t\n\u000B\f\r')) > 0)"))
+        .withColumn("lines", F.expr(r"filter(split(text, '\n'), x -> length(btrim(x, ' \t\n\u000B\u000C\r')) > 0)"))
         .withColumn("n_words", F.size("words").cast("bigint"))
         .withColumn("word_chars", F.char_length(F.array_join("words", "")).cast("bigint"))
         .withColumn("n_symbols", (F.char_length("text") - F.char_length(F.regexp_replace("text", SYMBOLS, ""))).cast("bigint"))

@@ -17,6 +17,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import tiktoken
+import tokenizers
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,14 +36,26 @@ def byte_encoding(ranks: bytes) -> tiktoken.Encoding:
     return tiktoken.Encoding("byte_bpe", pat_str=PATTERN, mergeable_ranks=merges, special_tokens={END_OF_TEXT: len(merges)})
 
 
-def tokenised_pieces(docs: DataFrame, ranks: bytes, capacity: int, end_id: int, id_col: str, text_col: str) -> DataFrame:
+@lru_cache(maxsize=2)
+def library_tokenizer(library: bytes) -> tokenizers.Tokenizer:
+    return tokenizers.Tokenizer.from_buffer(library)
+
+
+def token_ids(text: str, ranks: bytes, library: bytes) -> np.ndarray:
+    """Ids of a text.  The fast encoder gives up on about a million white-space characters in a row; the other takes any text."""
+    try:
+        return byte_encoding(ranks).encode_to_numpy(text, allowed_special="all")
+    except ValueError:
+        return np.array(library_tokenizer(library).encode(text, add_special_tokens=False).ids, np.uint32)
+
+
+def tokenised_pieces(docs: DataFrame, ranks: bytes, library: bytes, capacity: int, end_id: int, id_col: str, text_col: str) -> DataFrame:
     """Pieces (id, piece, start, length, ids_crc32) of at most ``capacity`` tokens; only a first piece is shorter."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = byte_encoding(ranks).encode_to_numpy
         for part in (p for b in batches for p in slices(b, "text")):
             owners, numbers, starts, lengths, sums = [], [], [], [], []
             for i, text in enumerate(part.column("text").to_pylist()):
-                ids = np.append(encode(text or "", allowed_special="all"), end_id).astype("<u4")
+                ids = np.append(token_ids(text or "", ranks, library), end_id).astype("<u4")
                 first = len(ids) % capacity or capacity
                 bounds = [0, *range(first, len(ids) + 1, capacity)]
                 for number, (a, b) in enumerate(zip(bounds, bounds[1:], strict=False)):
@@ -118,15 +131,16 @@ def _packed_part(capacity: int, turn: int, last: bool):
     return run
 
 
-def pack(docs: DataFrame, ranks: bytes, capacity: int = 2048, end_id: int = 0, id_col: str = "doc_id", text_col: str = "text",
+def pack(docs: DataFrame, ranks: bytes, library: bytes, capacity: int = 2048, end_id: int = 0, id_col: str = "doc_id", text_col: str = "text",
          part_pieces: int = 20_000, rounds: int = 4) -> DataFrame:
     """One row per piece: id, ``piece`` and ``start`` in its document, ``length``, ``ids_crc32``, and its
     place: ``sequence_id`` and ``offset``.
 
+    ``ranks`` and ``library`` are the contents of a tokenizer's rank file and of its file for the tokenizers library.
     Null and empty texts are one end token.  Each input row is a document, also if rows repeat an id.
     ``part_pieces`` bounds what a task packs at once.  Parts exchange documents at most ``rounds`` - 1 times.
     """
-    waiting = checkpoint(tokenised_pieces(docs, ranks, capacity, end_id, id_col, text_col))
+    waiting = checkpoint(tokenised_pieces(docs, ranks, library, capacity, end_id, id_col, text_col))
     columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in waiting.schema)
     done = []
     for turn in range(rounds):

@@ -66,7 +66,7 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All documents in sequences of 2048 tokens."""
-    return pack(documents(spark, sf_dir), tokenizer_file("byte_bpe_50k.tiktoken"), 2048)
+    return pack(documents(spark, sf_dir), tokenizer_file("byte_bpe_50k.tiktoken"), tokenizer_file("byte_bpe_50k.json"), 2048)
 
 
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -78,6 +78,12 @@ def test_base_figures_of_host_rules(spark):
     assert quality_rules(documents(spark, [])).count() == 0
 
 
+def test_repeated_lines_of_letters_and_of_spaces(spark):
+    found = ["f\nf\nff\nff", "\f\n\f\n \f\v", "f\n f\nf ", "n\nn\nt\nt\nr"]
+    rows = {r.doc_id: r.n_dup_lines for r in quality_rules(documents(spark, found)).collect()}
+    assert rows == {0: 2, 1: 0, 2: 0, 3: 2}
+
+
 def test_hosts_that_mostly_fail_lose_all_documents(spark):
     good = " ".join(f"word{i}" for i in range(60))
     rows = [(i, "short" if i % 20 else good, "bad") for i in range(200)] + [(200 + i, good if i % 20 else "short", f"fine{i % 4}") for i in range(200)]
@@ -143,3 +149,16 @@ def test_pipeline_stages_deduplicate_repeated_rows_by_themselves(spark):
                                  "doc_id bigint, text string, lang string, source string, n_chars bigint")
     for _, stage in corpus_pipeline.STAGES[1:4]:
         assert [(r.doc_id, r.text) for r in stage(spark, docs, "").collect()] == [(1, text)]
+
+
+def test_pipeline_keeps_columns_whose_names_it_uses_itself(spark):
+    """Made-up extra columns with the names of columns that the stages add."""
+    text = prose(1, 120)
+    rows = [(1, text, "en", "host", len(text), "a", "b", "c", "d")] * 2 + [(2, prose(2, 120), "en", "host", 1, "a", "b", "c", "d")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string, n_chars bigint,"
+                                       " row_key string, cut_key string, cut_text string, `dotted.name` string")
+    for _, stage in corpus_pipeline.STAGES[:4]:
+        for some in (docs, docs.where("doc_id = 2")):
+            found = stage(spark, some, "")
+            assert found.columns == docs.columns
+            assert {tuple(r)[5:] for r in found.collect()} == {("a", "b", "c", "d")}

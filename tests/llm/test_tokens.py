@@ -50,9 +50,25 @@ def test_token_counts(spark, model, library, common):
     assert rows == {i: (len((t or "").encode()), len(library.encode(t or ""))) for i, t in enumerate(texts())}
 
 
+def packing_files():
+    return tokenizer_file("byte_bpe_50k.tiktoken"), tokenizer_file("byte_bpe_50k.json")
+
+
+def test_packing_of_endless_white_space(spark):
+    found = [" " * 2_000_000 + "end", "\n" * 2_000_000]
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    pieces = defaultdict(dict)
+    for r in pack(documents(spark, found), *packing_files()).collect():
+        pieces[r.doc_id][r.start] = (r.length, r.ids_crc32)
+    for i, text in enumerate(found):
+        ids = np.array([*tokenizer.encode(text, add_special_tokens=False).ids, 0], "<u4")
+        assert sum(n for n, _ in pieces[i].values()) == len(ids)
+        assert all(zlib.crc32(ids[at:at + n].tobytes()) == crc for at, (n, crc) in pieces[i].items())
+
+
 @pytest.mark.parametrize("part_pieces", [20_000, 15])
 def test_packing(spark, part_pieces):
-    rows = pack(documents(spark), tokenizer_file("byte_bpe_50k.tiktoken"), 256, part_pieces=part_pieces).collect()
+    rows = pack(documents(spark), *packing_files(), 256, part_pieces=part_pieces).collect()
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     pieces, sequences = defaultdict(list), defaultdict(list)
     for r in rows:
@@ -98,4 +114,4 @@ def test_empty_tables(spark, model):
     none = documents(spark, [])
     assert decode_pieces(encode_pieces(none, model), model).count() == 0
     assert count_tokens(none, model).count() == 0
-    assert pack(none, tokenizer_file("byte_bpe_50k.tiktoken")).count() == 0
+    assert pack(none, *packing_files()).count() == 0
