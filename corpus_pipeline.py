@@ -18,6 +18,13 @@ from marquee.llm.repeated_text import remove_repeated_text
 from marquee.session import new_run_dir
 
 
+def _new_name(docs: DataFrame, name: str) -> str:
+    """``name``, or a longer one if ``docs`` has such a column."""
+    while name in map(str.lower, docs.columns):
+        name += "_"
+    return name
+
+
 def _with_key(spark: SparkSession, docs: DataFrame, order: Column) -> tuple[DataFrame, str]:
     """``docs`` and the name of a column that tells all its rows apart.
 
@@ -28,34 +35,34 @@ def _with_key(spark: SparkSession, docs: DataFrame, order: Column) -> tuple[Data
     if not ids.agg(F.max(F.col("doc_id").isNull() | (F.col("n") > 1))).first()[0]:
         return docs, "doc_id"
     # The place in the input spreads rows with one id over several ranges.
-    path = new_run_dir(spark, "keyed")
-    (docs.withColumn("row_key", F.monotonically_increasing_id()).repartitionByRange(order, "row_key")
-     .sortWithinPartitions(order, "row_key").withColumn("row_key", F.monotonically_increasing_id()).write.parquet(path))
-    return spark.read.parquet(path), "row_key"
+    path, key = new_run_dir(spark, "keyed"), _new_name(docs, "row_key")
+    (docs.withColumn(key, F.monotonically_increasing_id()).repartitionByRange(order, key)
+     .sortWithinPartitions(order, key).withColumn(key, F.monotonically_increasing_id()).write.parquet(path))
+    return spark.read.parquet(path), key
 
 
-def _kept(docs: DataFrame, verdicts: DataFrame, key: str) -> DataFrame:
-    """Rows of ``docs`` whose key has a verdict to keep it, without a key that was added."""
-    kept = docs.join(verdicts.where("kept").select(key), key, "left_semi")
-    return kept.drop("row_key") if key == "row_key" else kept
+def _kept(keyed: DataFrame, verdicts: DataFrame, key: str) -> DataFrame:
+    """Rows of ``keyed`` whose key has a verdict to keep it, without a key that was added."""
+    kept = keyed.join(verdicts.where("kept").select(key), key, "left_semi")
+    return kept if key == "doc_id" else kept.drop(key)
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop short and repetitive documents and those of hosts that mostly have such."""
-    docs, key = _with_key(spark, docs, F.asc("doc_id"))
-    return _kept(docs, quality_rules(docs, id_col=key), key)
+    keyed, key = _with_key(spark, docs, F.asc("doc_id"))
+    return _kept(keyed, quality_rules(keyed, id_col=key), key)
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each group of equal texts: that with the greatest id."""
-    docs, key = _with_key(spark, docs, F.asc_nulls_first("doc_id"))
-    return _kept(docs, exact_duplicates(docs, id_col=key), key)
+    keyed, key = _with_key(spark, docs, F.asc_nulls_first("doc_id"))
+    return _kept(keyed, exact_duplicates(keyed, id_col=key), key)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each group linked by 80 percent of common five-word shingles: that with the least id."""
-    docs, key = _with_key(spark, docs, F.asc_nulls_last("doc_id"))
-    return _kept(docs, near_duplicates(docs, size=5, percent=80, id_col=key), key)
+    keyed, key = _with_key(spark, docs, F.asc_nulls_last("doc_id"))
+    return _kept(keyed, near_duplicates(keyed, size=5, percent=80, id_col=key), key)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,17 +70,17 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Documents are in the order of their ids, those without an id last.
     """
-    columns = docs.columns
-    docs, key = _with_key(spark, docs, F.asc_nulls_last("doc_id"))
-    cut = remove_repeated_text(docs, size=50, id_col=key).where("n_words > n_removed or n_removed = 0").select(
-        F.col(key).alias("cut_key"), F.col("text").alias("cut_text"))
-    changed = {"text": F.col("cut_text"), "n_chars": F.char_length("cut_text").cast("bigint")}
-    return docs.join(cut, F.col(key) == F.col("cut_key")).select(*[changed.get(c, F.col(c)).alias(c) for c in columns])
+    keyed, key = _with_key(spark, docs, F.asc_nulls_last("doc_id"))
+    cut_text = _new_name(docs, "cut_text")
+    cut = (remove_repeated_text(keyed, size=50, id_col=key).where("n_words > n_removed or n_removed = 0")
+           .select(key, F.col("text").alias(cut_text)))
+    changed = {"text": F.col(cut_text), "n_chars": F.char_length(cut_text).cast("bigint")}
+    return keyed.join(cut, key).select(*[changed.get(c, F.col(f"`{c}`")).alias(c) for c in docs.columns])
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack the documents into sequences of 2048 tokens."""
-    return pack(docs, tokenizer_file("byte_bpe_50k.tiktoken"), 2048)
+    return pack(docs, tokenizer_file("byte_bpe_50k.tiktoken"), tokenizer_file("byte_bpe_50k.json"), 2048)
 
 
 STAGES = [
