@@ -39,9 +39,10 @@ def _c(col: str | Column) -> Column:
 
 
 def parse_amount(col: str | Column) -> Column:
-    """Money text to double; anything that is not a plain number becomes 0."""
+    """Money text to double; anything that is not a plain number, or is too large for one, becomes 0."""
     c = _c(col)
-    return F.when(c.rlike(NUMBER_PATTERN), c.try_cast("double")).otherwise(F.lit(0.0))
+    amount = c.try_cast("double")
+    return F.when(c.rlike(NUMBER_PATTERN) & (F.abs(amount) < float("inf")), amount).otherwise(F.lit(0.0))
 
 
 def parse_release_date(col: str | Column) -> Column:

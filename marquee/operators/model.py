@@ -59,15 +59,15 @@ def name_tokens(attributes: DataFrame, text_col: str, *keep: str) -> DataFrame:
         F.explode(split_tokens(text_col)).alias("name"))
 
 
-def list_items(attributes: DataFrame, list_col: str, code_col: str) -> DataFrame:
-    """(movie_id, code, name): one row per element of a JSON-like list column.
+def list_items(attributes: DataFrame, list_col: str, code_col: str, *keep: str) -> DataFrame:
+    """(movie_id, columns to keep, code, name): one row per element of a JSON-like list column.
 
     List text that does not parse gives no rows for its own row only.
     """
     items_type = COUNTRY_ITEMS if code_col == "iso_3166_1" else LANGUAGE_ITEMS
     return (attributes
-            .select(F.col("id").alias("movie_id"), F.explode(parse_list(list_col, items_type)).alias("_it"))
-            .select("movie_id", F.col(f"_it.{code_col}").alias(code_col), F.col("_it.name").alias("name")))
+            .select(F.col("id").alias("movie_id"), *keep, F.explode(parse_list(list_col, items_type)).alias("_it"))
+            .select("movie_id", *keep, F.col(f"_it.{code_col}").alias(code_col), F.col("_it.name").alias("name")))
 
 
 def numbered_names(tokens: DataFrame, id_col: str, name_col: str) -> DataFrame:
@@ -108,9 +108,9 @@ def dim_production_countries(attributes: DataFrame) -> DataFrame:
     return conform(out, STAR_SPECS["dim_production_countries"].schema)
 
 
-def repaired_language_items(attributes: DataFrame, language_codes: DataFrame) -> DataFrame:
-    """(movie_id, iso_639_1, raw_name, name) for every coded spoken-language item."""
-    items = (list_items(attributes, "spoken_languages", "iso_639_1")
+def repaired_language_items(attributes: DataFrame, language_codes: DataFrame, *keep: str) -> DataFrame:
+    """(movie_id, columns to keep, iso_639_1, raw_name, name) for every coded spoken-language item."""
+    items = (list_items(attributes, "spoken_languages", "iso_639_1", *keep)
              .where(F.col("iso_639_1").isNotNull())
              .withColumnRenamed("name", "raw_name"))
     return repair_names(items, language_codes, name="raw_name", out="name")
@@ -196,3 +196,20 @@ def wide_movies(movies: DataFrame, attributes: DataFrame, ratings: DataFrame) ->
             .select("id", "title", "release_date", "budget", "revenue", "genres",
                     "production_companies", "production_countries", "spoken_languages",
                     "avg_rating", "total_ratings", "std_dev", "last_rated"))
+
+
+def movie_profiles(star: dict[str, DataFrame]) -> DataFrame:
+    """The star as one row per movie, with its rating and the sorted names or codes of what it is linked to."""
+    lists = {
+        "genres": star["br_movie_genres"].join(star["dim_genre"], "genre_id").select("movie_id", F.col("genre_name").alias("name")),
+        "companies": (star["br_movie_companies"].join(star["dim_production_company"], "company_id")
+                      .select("movie_id", F.col("company_name").alias("name"))),
+        "countries": star["br_movie_countries"].select("movie_id", F.col("iso_3166_1").alias("name")),
+        "languages": star["br_movie_languages"].select("movie_id", F.col("iso_639_1").alias("name")),
+    }
+    out = (star["fact_movies"].join(star["dim_date"].select("date_id", "full_date"), "date_id", "left")
+           .join(star["dim_ratings"].select("id", "avg_rating", "total_ratings"), "id", "left"))
+    for name, links in lists.items():
+        out = out.join(links.groupBy(F.col("movie_id").alias("id")).agg(F.array_sort(F.collect_set("name")).alias(name)), "id", "left")
+    return out.select("id", "title", F.col("full_date").alias("release_date"), "budget", "revenue",
+                      *[F.coalesce(c, F.array().cast("array<string>")).alias(c) for c in lists], "avg_rating", "total_ratings")

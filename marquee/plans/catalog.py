@@ -14,7 +14,7 @@ import dataclasses
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.operators import history, model, quality, reports
+from marquee.operators import history, model, quality, reports, variants
 from marquee.plans import cleaning, jobs
 from marquee.schemas import RATING_DELIVERIES
 from marquee.session import apply_recommended_conf, new_run_dir
@@ -437,6 +437,44 @@ def incremental_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return incremental.incremental_ratings(spark, docs, movies, root)
 
 
+def _daily_warehouse(spark: SparkSession, data_dir: str):
+    """Apply all days in two runs (to the split day, then the rest); yields the star and the genre figures after each."""
+    import datetime as dt
+
+    from marquee.plans import daily_star
+    apply_recommended_conf(spark)
+    raw = read_raw(spark, data_dir)
+    docs = spark.read.schema(RATING_DELIVERIES).parquet(table_path(data_dir, "rating_deliveries"))
+    days = daily_star.Deliveries(raw.movies_raw, raw.movie_attributes, docs, raw.date_hits, raw.money_batches, raw.language_codes)
+    root = new_run_dir(spark, "daily_star")
+    tables, report = daily_star.warehouse(spark, f"{root}/star"), daily_star.genre_figures(spark, f"{root}/genres")
+    for upto in (dt.date.fromisoformat(SPLIT_DAY) - dt.timedelta(days=1), None):
+        daily_star.apply_days(tables, days, upto)
+        yield tables, report
+
+
+def daily_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply every day's deliveries to the star; returns it as one row per movie."""
+    from marquee.plans import daily_star
+    *_, (tables, _) = _daily_warehouse(spark, data_dir)
+    return model.movie_profiles(daily_star.star(tables))
+
+
+def publish_warehouse_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish a version of the star for every day; returns what each day changed in each table."""
+    from marquee.plans import daily_star
+    *_, (tables, _) = _daily_warehouse(spark, data_dir)
+    return daily_star.report_changes(tables)
+
+
+def refresh_genre_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring the genre report up to date after each run; returns its figures for every day."""
+    from marquee.plans import daily_star
+    for tables, report in _daily_warehouse(spark, data_dir):
+        daily_star.refresh_genre_figures(tables, report)
+    return daily_star.genre_report(report)
+
+
 # --- tables for analysts --------------------------------------------------------
 
 def movie_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -446,6 +484,11 @@ def movie_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.write_table(periods, f"{new_run_dir(spark, 'movie_history')}/history")
 
 
+def merge_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the table of master names for genres and companies; returns the written table."""
+    return jobs.write_table(variants.master_names(_star(spark, data_dir)), f"{new_run_dir(spark, 'master_names')}/names")
+
+
 def dashboard_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the KPIs of every dashboard filter choice; returns the written table."""
     cube = reports.dashboard_cube(_star(spark, data_dir))

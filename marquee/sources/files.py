@@ -8,6 +8,7 @@ in one scan.
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -60,8 +61,18 @@ def _line_numbers(df: DataFrame, file_col: str, out: str) -> DataFrame:
         "_mid", "_split", "_first", "_off")
 
 
-def read_movie_csv(spark: SparkSession, folder: str) -> DataFrame:
-    """Daily movie CSV files to all-text rows with ``source_file`` and ``line_no``.
+#: Text that stands for a missing value, besides an empty field.
+MISSING_MARKS = ("#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN", "<NA>", "N/A", "NA",
+                 "NULL", "NaN", "None", "n/a", "nan", "null")
+
+
+def marks_to_null(df: DataFrame, columns: Sequence[str], marks: Sequence[str] = MISSING_MARKS) -> DataFrame:
+    """Null in place of empty text and of text that is exactly one of ``marks``, case and spaces included."""
+    return df.withColumns({c: F.when(~F.col(c).isin("", *marks), F.col(c)) for c in columns})
+
+
+def read_movie_csv(spark: SparkSession, folder: str | list[str]) -> DataFrame:
+    """Daily movie CSV files (a folder, or a list of files) to all-text rows with ``source_file`` and ``line_no``.
 
     Values are kept exactly: spaces, empty text (quoted ``""``) versus null
     (an empty unquoted field), and Unicode form.

@@ -62,3 +62,11 @@ def write_version(df: DataFrame, root: str) -> int:
     v = max(_versions(df.sparkSession, root, complete=False), default=0) + 1
     df.write.mode("errorifexists").parquet(version_path(root, v))
     return v
+
+
+def read_appended(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
+    """All complete versions together: a log to which :func:`write_version` adds rows."""
+    versions = _versions(spark, root)
+    if not versions:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*[version_path(root, v) for v in versions])

@@ -7,7 +7,7 @@ from marquee.plans import catalog
 from marquee.plans.sql import statement
 from tests.frames import assert_same_rows
 
-RAW = ["movies_raw", "movie_attributes", "rating_docs", "money_batches", "date_hits", "language_codes"]
+RAW = ["movies_raw", "movie_attributes", "rating_docs", "rating_deliveries", "money_batches", "date_hits", "language_codes"]
 
 CHECKED = [
     "clean_movies", "clean_attributes", "clean_ratings", "clean_all", "build_star",
@@ -24,7 +24,7 @@ CHECKED = [
     "rejected_rows", "title_dedup_losses", "incomplete_movies", "resolve_release_dates",
     "pending_date_lookups", "list_name_conflicts", "repair_language_names",
     "upsert_movies", "incremental_load", "incremental_genre_keys", "check_constraints",
-    "quarantine_movie_rows", "language_performance", "company_year_trend", "profitability_by_budget_band",
+    "quarantine_movie_rows", "language_performance", "company_year_trend", "profitability_by_budget_band", "daily_star_load",
 ]
 
 #: Loading and export queries report the star's row counts after their round trip.
