@@ -8,10 +8,11 @@ chunks, each chunk allows one error, and by the pigeonhole principle two
 signatures within the distance agree on at least one chunk up to its error.
 Errors are enumerated by leaving out one place of the chunk at a time.
 
-Documents that share any key form a neighbourhood.  Inside it, full shingle sets
-are compared in blocks of bounded size, and of the links only a spanning forest
-leaves a task, so a group of thousands of near copies never becomes a list of
-all its pairs.  Equal sets are one node from the start.
+Signatures that share a key are compared with each other, once for each distinct group
+of documents, and those within the distance form a neighbourhood.  Inside it, full shingle
+sets are compared.  Both comparisons work on blocks of bounded size, and of the links only a
+spanning forest leaves a task, so a group of thousands of near copies never becomes a list
+of all its pairs.  Equal sets are one node from the start.
 """
 
 from __future__ import annotations
@@ -143,6 +144,39 @@ def _forest(linked: np.ndarray) -> list[tuple[int, int]]:
     return edges
 
 
+def _near_signatures(distance: int, schema: pa.Schema):
+    """Link the signatures of a block that differ in at most ``distance`` places."""
+    def run(block: pa.Table) -> pa.Table:
+        ids = block.column("id").combine_chunks()
+        places = np.frombuffer(b"".join(block.column("signature").to_pylist()), np.uint16).reshape(-1, PLACES)
+        differ = np.zeros((len(places), len(places)), np.uint8)
+        for place in places.T:
+            differ += place[:, None] != place[None, :]
+        edges = np.array(_forest(differ <= distance), np.int64).reshape(-1, 2)
+        return pa.Table.from_arrays([ids.take(pa.array(edges[:, 0])), ids.take(pa.array(edges[:, 1]))], schema=schema)
+    return run
+
+
+def _in_blocks(rows: DataFrame, node: str) -> DataFrame:
+    """Deal each group's rows to ``blocks`` blocks, and each row to every pair of blocks (low, high) with its own."""
+    return (rows.withColumn("own", F.pmod(F.xxhash64(node), F.col("blocks")).cast("int"))
+            .withColumn("other", F.explode(F.expr("if(blocks = 1, array(0), array_remove(sequence(0, blocks - 1), own))")))
+            .withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")}).drop("own", "other", "blocks"))
+
+
+def near_signatures(sets: DataFrame, percent: int, schema: pa.Schema, block_docs: int = 500) -> DataFrame:
+    """Links (a, b) that connect all ``sets`` (id, signature) whose signatures are within the distance for ``percent``."""
+    kind, distance = sets.schema["id"].dataType.simpleString(), allowed_distance(percent)
+    keys = sets.select("id", "signature").mapInArrow(_keys(distance, pa.schema([("key", pa.int64()), ("id", schema.field("a").type)])), f"key bigint, id {kind}")
+    # Near copies agree on many keys: of those with the same documents, one is enough.
+    held = [F.min("id").alias("least"), F.max("id").alias("most"), F.count("*").alias("n"),
+            F.bit_xor(F.xxhash64("id")).alias("x"), F.bit_xor(F.xxhash64("id", F.lit(1))).alias("y")]
+    groups = keys.groupBy("key").agg(*held).where("least < most").groupBy("least", "most", "n", "x", "y").agg(F.min("key").alias("key"))
+    groups = checkpoint(groups.select("key", F.ceil(F.col("n") / block_docs).cast("int").alias("blocks")))
+    return (_in_blocks(keys.join(groups, "key"), "id").join(sets.select("id", "signature"), "id")
+            .groupBy("key", "low", "high").applyInArrow(_near_signatures(distance, schema), f"a {kind}, b {kind}"))
+
+
 def _links(size: int, percent: int, schema: pa.Schema):
     def run(block: pa.Table) -> pa.Table:
         ids = block.column("id").combine_chunks()
@@ -174,20 +208,15 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, id_col: s
     sets = (sketches.where("digest is not null and id is not null").groupBy("digest")
             .agg(F.min("id").alias("id"), F.first("signature").alias("signature"), F.first("n_shingles").alias("n_shingles")))
     sets = checkpoint(sets)
-    keys = sets.select("id", "signature").mapInArrow(
-        _keys(allowed_distance(percent), pa.schema([("key", pa.int64()), ("id", arrow)])), f"key bigint, id {kind}")
-    shared = keys.groupBy("key").agg(F.min("id").alias("a"), F.max("id").alias("most")).where("a < most").select("key", "a")
-    near = connected_components(keys.join(shared, "key").select("a", F.col("id").alias("b")).distinct())
+    pair = pa.schema([("a", arrow), ("b", arrow)])
+    near = connected_components(near_signatures(sets, percent, pair, block_docs))
 
     near = checkpoint(near.join(sets.select(F.col("id").alias("node"), "n_shingles"), "node"))
     blocks = near.groupBy("component").agg(
         F.greatest(F.ceil(F.count("*") / block_docs), F.ceil(F.sum("n_shingles") / block_shingles)).cast("int").alias("blocks"))
-    placed = (near.join(blocks, "component")
-              .withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
-              .withColumn("other", F.explode(F.expr("if(blocks = 1, array(0), array_remove(sequence(0, blocks - 1), own))")))
-              .select(F.col("node").alias("id"), "component", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")))
+    placed = _in_blocks(near.join(blocks, "component"), "node").select(F.col("node").alias("id"), "component", "low", "high")
     links = (texts.join(placed, "id").groupBy("component", "low", "high")
-             .applyInArrow(_links(size, percent, pa.schema([("a", arrow), ("b", arrow)])), f"a {kind}, b {kind}"))
+             .applyInArrow(_links(size, percent, pair), f"a {kind}, b {kind}"))
     named = connected_components(links)
 
     groups = (sets.select("digest", F.col("id").alias("node")).join(named, "node", "left")

@@ -4,11 +4,12 @@ import hashlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from marquee.llm.components import connected_components
 from marquee.llm.exact_duplicates import exact_duplicates
-from marquee.llm.near_duplicates import allowed_distance, chunks, near_duplicates
+from marquee.llm.near_duplicates import PLACES, allowed_distance, chunks, near_duplicates, near_signatures
 from marquee.llm.repeated_text import intervals, remove_repeated_text
 from tests.llm.samples import documents, edited, prose, texts, word_list
 
@@ -62,6 +63,23 @@ def test_no_pair_within_the_distance_escapes_the_chunks(percent):
         assert any(len(wrong & set(chunk)) <= loose for chunk, loose in parts)
 
 
+@pytest.mark.parametrize("block_docs", [500, 20])
+def test_only_signatures_within_the_distance_are_linked(spark, block_docs):
+    """Made-up signatures: a chain of near ones, and many that share a quarter of their places, as texts with a common notice do."""
+    rng, distance = np.random.default_rng(2), allowed_distance(80)
+    chain = [rng.integers(0, 1 << 16, PLACES).astype(np.uint16)]
+    for _ in range(60):
+        chain.append(chain[-1].copy())
+        chain[-1][rng.choice(PLACES, distance, replace=False)] = rng.integers(0, 1 << 16, distance)
+    notice = rng.integers(0, 1 << 16, PLACES).astype(np.uint16)
+    others = rng.integers(0, 1 << 16, (400, PLACES)).astype(np.uint16)
+    others[:, :PLACES // 4] = notice[:PLACES // 4]
+    rows = [(i, bytearray(s.tobytes())) for i, s in enumerate([*chain, *others])]
+    sets = spark.createDataFrame(rows, "id bigint, signature binary")
+    links = near_signatures(sets, 80, pa.schema([("a", pa.int64()), ("b", pa.int64())]), block_docs)
+    assert dict(connected_components(links).collect()) == dict.fromkeys(range(61), 0)
+
+
 def test_components_of_paths_stars_and_loops(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 140)] + [(7, 7), (300, 300), (None, 5)]
     found = dict(connected_components(spark.createDataFrame(edges, "a bigint, b bigint")).collect())
