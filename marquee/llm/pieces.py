@@ -29,6 +29,7 @@ from marquee.llm.words import slices
 BLANK = "▁"  # stands for a space in pieces
 LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
 KNOWN_PARTS = 800_000  # parts and pairs that a worker remembers before it starts anew
+KNOWN_LENGTH = 32  # longer parts are not remembered; in texts without spaces a part is a whole line
 
 
 class PieceModel(dict):
@@ -112,9 +113,11 @@ class PieceModel(dict):
             else:  # a character without a piece
                 at -= 1
                 ids += [self.bytes[b] for b in reversed(part[at].encode())]
-        if len(self) >= KNOWN_PARTS:
-            self.clear()
-        found = self[part] = tuple(reversed(ids))
+        found = tuple(reversed(ids))
+        if len(part) <= KNOWN_LENGTH:
+            if len(self) >= KNOWN_PARTS:
+                self.clear()
+            self[part] = found
         return found
 
     def encode(self, text: str) -> list[int]:

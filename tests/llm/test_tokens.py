@@ -50,6 +50,25 @@ def test_token_counts(spark, model, library, common):
     assert rows == {i: (len((t or "").encode()), len(library.encode(t or ""))) for i, t in enumerate(texts())}
 
 
+def test_token_counts_of_repeated_rows_and_missing_ids(spark, model, library):
+    rows = [(1, "a text"), (1, "a text"), (1, "another"), (None, "x"), (None, None)]
+    found = count_tokens(spark.createDataFrame(rows, "doc_id bigint, text string"), model, common=1).collect()
+    assert sorted((r.doc_id or 0, r.n_tokens) for r in found) == sorted((i or 0, len(library.encode(t or ""))) for i, t in rows)
+
+
+def test_texts_are_split_once_below_the_shuffle(spark, model):
+    plan = count_tokens(documents(spark), model)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("MapInArrow") == 2 and "Join" not in plan
+
+
+def test_long_lines_without_spaces_are_not_remembered(model, library):
+    own = PieceModel(model)
+    for i in range(200):
+        line = "漢字" * 100 + chr(0x4E00 + i)
+        assert own.encode(line) == library.encode(line)
+    assert len(own) < 10
+
+
 def packing_files():
     return tokenizer_file("byte_bpe_50k.tiktoken"), tokenizer_file("byte_bpe_50k.json")
 
