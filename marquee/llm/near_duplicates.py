@@ -129,18 +129,34 @@ def _overlaps(sets: list[np.ndarray]) -> np.ndarray:
     return total
 
 
-def _forest(linked: np.ndarray) -> list[tuple[int, int]]:
-    """Edges that keep what ``linked`` connects connected."""
+def _forest(linked: np.ndarray, own: np.ndarray) -> list[tuple[int, int]]:
+    """Edges that keep what ``linked`` connects connected, given each row's own block.
+
+    Two different blocks have linked their own rows already: only edges that join such parts are needed.
+    """
+    inside = own[:, None] == own[None, :]
+    one_block = bool(inside.all())
     new, edges = np.ones(len(linked), bool), []
     for root in range(len(linked)):
-        waiting = [root] if new[root] else []
+        waiting, seen = [root] if new[root] else [], []
         new[root] = False
-        while waiting:
-            at = waiting.pop()
-            reached = np.flatnonzero(linked[at] & new)
-            new[reached] = False
-            edges += [(at, int(x)) for x in reached]
-            waiting += reached.tolist()
+        while waiting or seen:
+            if waiting:
+                at = waiting.pop()
+                seen.append(at)
+                reached = np.flatnonzero(linked[at] & inside[at] & new)
+                new[reached] = False
+                waiting += reached.tolist()
+                if one_block:
+                    edges += [(at, int(x)) for x in reached]
+            else:
+                reached = np.flatnonzero(linked[seen[-1]] & new)
+                if len(reached):
+                    edges.append((seen[-1], int(reached[0])))
+                    new[reached[0]] = False
+                    waiting.append(int(reached[0]))
+                else:
+                    seen.pop()
     return edges
 
 
@@ -152,19 +168,19 @@ def _near_signatures(distance: int, schema: pa.Schema):
         differ = np.zeros((len(places), len(places)), np.uint8)
         for place in places.T:
             differ += place[:, None] != place[None, :]
-        edges = np.array(_forest(differ <= distance), np.int64).reshape(-1, 2)
+        edges = np.array(_forest(differ <= distance, block.column("own").to_numpy()), np.int64).reshape(-1, 2)
         return pa.Table.from_arrays([ids.take(pa.array(edges[:, 0])), ids.take(pa.array(edges[:, 1]))], schema=schema)
     return run
 
 
 def _in_blocks(rows: DataFrame, node: str) -> DataFrame:
-    """Deal each group's rows to ``blocks`` blocks, and each row to every pair of blocks (low, high) with its own."""
+    """Deal each group's rows to ``blocks`` blocks, and each row to all pairs of blocks (low, high) that its ``own`` is in."""
     return (rows.withColumn("own", F.pmod(F.xxhash64(node), F.col("blocks")).cast("int"))
-            .withColumn("other", F.explode(F.expr("if(blocks = 1, array(0), array_remove(sequence(0, blocks - 1), own))")))
-            .withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")}).drop("own", "other", "blocks"))
+            .withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
+            .withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")}).drop("other", "blocks"))
 
 
-def near_signatures(sets: DataFrame, percent: int, schema: pa.Schema, block_docs: int = 500) -> DataFrame:
+def near_signatures(sets: DataFrame, percent: int, schema: pa.Schema, block_docs: int = 2000) -> DataFrame:
     """Links (a, b) that connect all ``sets`` (id, signature) whose signatures are within the distance for ``percent``."""
     kind, distance = sets.schema["id"].dataType.simpleString(), allowed_distance(percent)
     keys = sets.select("id", "signature").mapInArrow(_keys(distance, pa.schema([("key", pa.int64()), ("id", schema.field("a").type)])), f"key bigint, id {kind}")
@@ -182,7 +198,7 @@ def _links(size: int, percent: int, schema: pa.Schema):
         ids = block.column("id").combine_chunks()
         sets = [s for chunk in block.column("text").chunks for s in shingle_sets(chunk, size)]
         n, both = np.array([len(s) for s in sets]), _overlaps(sets)
-        edges = np.array(_forest(100 * both >= percent * (n[:, None] + n[None, :] - both)), np.int64).reshape(-1, 2)
+        edges = np.array(_forest(100 * both >= percent * (n[:, None] + n[None, :] - both), block.column("own").to_numpy()), np.int64).reshape(-1, 2)
         return pa.Table.from_arrays([ids.take(pa.array(edges[:, 0])), ids.take(pa.array(edges[:, 1]))], schema=schema)
     return run
 
@@ -209,12 +225,12 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, id_col: s
             .agg(F.min("id").alias("id"), F.first("signature").alias("signature"), F.first("n_shingles").alias("n_shingles")))
     sets = checkpoint(sets)
     pair = pa.schema([("a", arrow), ("b", arrow)])
-    near = connected_components(near_signatures(sets, percent, pair, block_docs))
+    near = connected_components(near_signatures(sets, percent, pair))
 
     near = checkpoint(near.join(sets.select(F.col("id").alias("node"), "n_shingles"), "node"))
     blocks = near.groupBy("component").agg(
         F.greatest(F.ceil(F.count("*") / block_docs), F.ceil(F.sum("n_shingles") / block_shingles)).cast("int").alias("blocks"))
-    placed = _in_blocks(near.join(blocks, "component"), "node").select(F.col("node").alias("id"), "component", "low", "high")
+    placed = _in_blocks(near.join(blocks, "component"), "node").select(F.col("node").alias("id"), "component", "own", "low", "high")
     links = (texts.join(placed, "id").groupBy("component", "low", "high")
              .applyInArrow(_links(size, percent, pair), f"a {kind}, b {kind}"))
     named = connected_components(links)
