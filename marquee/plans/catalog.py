@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from marquee.operators import history, model, quality, reports, variants
 from marquee.plans import cleaning, jobs
-from marquee.schemas import RATING_DELIVERIES
+from marquee.schemas import CLEAN_MOVIES, RATING_DELIVERIES, conform
 from marquee.session import apply_recommended_conf, new_run_dir
 from marquee.sources.tables import read_raw, read_table, table_path
 
@@ -222,7 +222,9 @@ def rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def title_dedup_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid movies lost because an earlier line had the same title."""
-    s = _stages(spark, data_dir)
+    apply_recommended_conf(spark)
+    raw = read_raw(spark, data_dir)
+    s = cleaning.movie_stages(raw.movies_raw, raw.date_hits, raw.money_batches, reuse_firsts=True)
     return quality.title_dedup_losses(s.first_per_id, s.first_per_title)
 
 
@@ -243,11 +245,11 @@ def quarantine_movie_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every removed feed line with its reason beside the cleaned table; return it."""
     apply_recommended_conf(spark)
     raw = read_raw(spark, data_dir)
-    s = cleaning.movie_stages(raw.movies_raw, raw.date_hits, raw.money_batches)
+    s = cleaning.movie_stages(raw.movies_raw, raw.date_hits, raw.money_batches, reuse_firsts=True)
     root = new_run_dir(spark, "quarantine")
-    from marquee.schemas import CLEAN_MOVIES, conform
+    kept = s.kept  # its checkpoints are written before the two tables use them side by side
     _, out = jobs.run_together([
-        lambda: jobs.write_table(conform(s.kept, CLEAN_MOVIES), f"{root}/movies"),
+        lambda: jobs.write_table(conform(kept, CLEAN_MOVIES), f"{root}/movies"),
         lambda: jobs.write_table(cleaning.quarantine(s, raw.movies_raw), f"{root}/movies_quarantine"),
     ])
     return out

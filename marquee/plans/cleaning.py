@@ -41,13 +41,16 @@ class MovieStages:
     row per id" then hold within each part.  Lookups are shared.
     ``dedup_titles=False`` keeps movies that share a title with an earlier
     line (remakes) instead of dropping them.
+    ``reuse_firsts=True`` checkpoints the first line of each id, for callers
+    that read the early stages as well as the cleaned rows.
     """
 
     def __init__(self, movies_raw: DataFrame, date_hits: DataFrame, money_batches: DataFrame,
-                 per: Sequence[str] = (), dedup_titles: bool = True):
+                 per: Sequence[str] = (), dedup_titles: bool = True, reuse_firsts: bool = False):
         self._raw, self._hits, self._money = movies_raw, date_hits, money_batches
         self._per = list(per)
         self._dedup_titles = dedup_titles
+        self._reuse_firsts = reuse_firsts
 
     @cached_property
     def parsed(self) -> DataFrame:
@@ -57,7 +60,8 @@ class MovieStages:
     @cached_property
     def first_per_id(self) -> DataFrame:
         """The first line per exact id text."""
-        return keep_first(self.parsed, [*self._per, "id"])
+        firsts = keep_first(self.parsed, [*self._per, "id"])
+        return checkpoint(firsts) if self._reuse_firsts else firsts
 
     @cached_property
     def first_per_title(self) -> DataFrame:
@@ -104,9 +108,9 @@ class MovieStages:
 
 
 def movie_stages(movies_raw: DataFrame, date_hits: DataFrame, money_batches: DataFrame,
-                 per: Sequence[str] = (), dedup_titles: bool = True) -> MovieStages:
+                 per: Sequence[str] = (), dedup_titles: bool = True, reuse_firsts: bool = False) -> MovieStages:
     """The stages of the movie cleaning over these inputs (built lazily)."""
-    return MovieStages(movies_raw, date_hits, money_batches, per, dedup_titles)
+    return MovieStages(movies_raw, date_hits, money_batches, per, dedup_titles, reuse_firsts)
 
 
 def clean_movies(movies_raw: DataFrame, date_hits: DataFrame, money_batches: DataFrame) -> DataFrame:
@@ -134,40 +138,41 @@ QUARANTINE_REASONS = ("duplicate_id", "duplicate_title", "invalid_id", "missing_
                       "missing_date", "zero_amount", "below_minimum")
 
 
-def quarantine(stages: MovieStages, movies_raw: DataFrame) -> DataFrame:
-    """Every removed feed line with the first rule that removed it.
+def line_outcomes(stages: MovieStages, movies_raw: DataFrame) -> DataFrame:
+    """Every feed line with the first rule that removed it; ``reason`` is null for lines that became cleaned rows.
 
-    Lines here plus the cleaned rows number exactly the feed's lines.  Lines
-    are matched by their unique (source_file, line_no), so no join key repeats.
+    A line got as far as the last stage that still holds it, so each stage is joined to the feed
+    once, on (source_file, line_no).  These identify a line, hence no join key repeats, however
+    often a movie was delivered.  The feed is read twice: for the first line of each id, and here.
     """
     key = ["source_file", "line_no"]
 
-    def removed(before: DataFrame, after: DataFrame, reason: str) -> DataFrame:
-        return before.select(*key).join(after.select(*key), key, "left_anti").withColumn("reason", F.lit(reason))
-
-    by_title = stages.first_per_title
-    valid_id = ascii_digit_id("id").isNotNull()
-    validated = stages.valid
-    # Lines whose numeric id repeats an earlier id text's number.
-    same_number = (by_title.where(valid_id & F.col("title").isNotNull()).select(*key)
-                   .join(validated.select(*key), key, "left_anti").withColumn("reason", F.lit("duplicate_id")))
-    patched = stages.patched
-    parts = [
-        removed(stages.parsed, stages.first_per_id, "duplicate_id"),
-        removed(stages.first_per_id, by_title, "duplicate_title"),
-        by_title.where(~valid_id).select(*key).withColumn("reason", F.lit("invalid_id")),
-        by_title.where(valid_id & F.col("title").isNull()).select(*key)
-        .withColumn("reason", F.lit("missing_title")),
-        same_number,
-        removed(validated, stages.dated, "missing_date"),
-        patched.where((F.col("budget") == 0) | (F.col("revenue") == 0)).select(*key)
-        .withColumn("reason", F.lit("zero_amount")),
-        patched.where((F.col("budget") != 0) & (F.col("revenue") != 0)
-                      & ((F.col("budget") < MIN_AMOUNT) | (F.col("revenue") < MIN_AMOUNT))).select(*key)
-        .withColumn("reason", F.lit("below_minimum")),
+    def reached(stage: DataFrame, *columns: str) -> DataFrame:
+        return stage.select(*key, *[F.col(c).alias(f"_{c}") for c in columns])
+
+    outcomes = movies_raw.select(*key, "id", "title")
+    for name, stage in [("_id_first", reached(stages.first_per_id)),
+                        ("_title_first", reached(stages.first_per_title)),
+                        ("_valid", reached(stages.valid)),
+                        ("_dated", reached(stages.patched, "budget", "revenue"))]:
+        outcomes = outcomes.join(stage.withColumn(name, F.lit(True)), key, "left")
+    rules = [
+        ("duplicate_id", F.col("_id_first").isNull()),
+        ("duplicate_title", F.col("_title_first").isNull()),
+        ("invalid_id", ascii_digit_id("id").isNull()),
+        ("missing_title", F.col("title").isNull()),
+        ("duplicate_id", F.col("_valid").isNull()),  # another id text for the same number
+        ("missing_date", F.col("_dated").isNull()),
+        ("zero_amount", (F.col("_budget") == 0) | (F.col("_revenue") == 0)),
+        ("below_minimum", (F.col("_budget") < MIN_AMOUNT) | (F.col("_revenue") < MIN_AMOUNT)),
     ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    raw = movies_raw.select(*key, "id", "title")
-    return out.join(raw, key, "inner").select("source_file", "line_no", "id", "title", "reason")
+    reason = F.coalesce(*[F.when(broken, F.lit(name)) for name, broken in rules])
+    return outcomes.select(*key, "id", "title", reason.alias("reason"))
+
+
+def quarantine(stages: MovieStages, movies_raw: DataFrame) -> DataFrame:
+    """Every removed feed line with the first rule that removed it.
+
+    Lines here plus the cleaned rows number exactly the feed's lines.
+    """
+    return line_outcomes(stages, movies_raw).where(F.col("reason").isNotNull())
