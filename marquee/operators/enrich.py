@@ -70,6 +70,19 @@ def money_patch(money: DataFrame) -> DataFrame:
                     "_a.batch_no", "_a.line_no"))
 
 
+def audit_dates(looked_up: DataFrame, money: DataFrame) -> DataFrame:
+    """Check the release dates of ``looked_up`` movies, found by title, against the dates saved for their ids.
+
+    A title can name several films, so its date may be another film's.  The saved date is that of
+    the id's first cached money answer.  ``verdict`` is ``confirmed`` if the dates are equal,
+    ``contradicted`` if they differ and ``unconfirmed`` if no date is saved.
+    """
+    saved = money_patch(money).select("id", F.col("release_date").alias("saved_date"))
+    verdict = (F.when(F.col("saved_date").isNull(), "unconfirmed")
+               .when(F.col("saved_date") == F.col("release_date"), "confirmed").otherwise("contradicted"))
+    return looked_up.join(saved, "id", "left").select("id", "title", "release_date", "saved_date", verdict.alias("verdict"))
+
+
 def backfill_zeros(df: DataFrame, patch: DataFrame, key: str = "id",
                    cols: Sequence[str] = ("budget", "revenue")) -> DataFrame:
     """Replace a 0 in each of ``cols`` with the patch's value for the key, when not null.

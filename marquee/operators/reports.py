@@ -370,6 +370,35 @@ def country_revenue_share(star: Star) -> DataFrame:
                     F.try_divide(100 * F.col("total_revenue"), F.col("year_revenue")).alias("share_pct")))
 
 
+def release_competition(star: Star, days: int = 7) -> DataFrame:
+    """Each movie's rivals: the other movies that share a genre with it and came out within ``days`` of it.
+
+    ``market_share_pct`` is the movie's part of what it and its rivals earned.  Movies without a
+    genre have no rivals and are nobody's.
+
+    Movies are first added up per set of genres and date, and only these sums meet each other, so
+    the work is bounded by the calendar and the sets of genres in use, not by pairs of movies.
+    """
+    sets = (star["br_movie_genres"].groupBy(F.col("movie_id").alias("id"))
+            .agg(F.array_sort(F.collect_set("genre_id")).alias("genres")))
+    movies = movies_dated(star).join(sets, "id").select("id", "title", F.col("full_date").alias("release_date"), "revenue", "genres")
+    released = movies.groupBy("genres", "release_date").agg(F.count(F.lit(1)).alias("n"), F.sum("revenue").alias("earned"))
+    around = F.explode(F.sequence(F.date_sub("release_date", days), F.date_add("release_date", days)))
+    nearby = (released.select(F.col("genres").alias("other"), "n", "earned", around.alias("release_date"))
+              .groupBy("other", "release_date").agg(F.sum("n").alias("n"), F.sum("earned").alias("earned"))
+              .withColumn("genre", F.explode("other")))
+    # Two sets meet once for each genre they share; the smallest of these counts.
+    meeting = (released.select("genres", "release_date", F.explode("genres").alias("genre")).join(nearby, ["release_date", "genre"])
+               .where(F.col("genre") == F.array_min(F.array_intersect("genres", "other"))))
+    market = meeting.groupBy("genres", "release_date").agg(F.sum("n").alias("n"), F.sum("earned").alias("earned"))
+    rivals = F.col("n") - 1  # the movie itself is among them
+    return (movies.join(market, ["genres", "release_date"])
+            .withColumn("num_rivals", rivals)
+            .withColumn("rival_revenue", F.when(rivals > 0, F.col("earned") - F.col("revenue")).otherwise(0.0))
+            .select("id", "title", "release_date", "num_rivals", "rival_revenue",
+                    (100 * F.col("revenue") / (F.col("revenue") + F.col("rival_revenue"))).alias("market_share_pct")))
+
+
 def dashboard_cube(star: Star) -> DataFrame:
     """KPIs for every choice of release year, genre and country that matches a movie; null means all.
 

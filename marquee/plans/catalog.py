@@ -14,7 +14,9 @@ import dataclasses
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.functions import ascii_digit_id
 from marquee.operators import history, model, quality, reports, variants
+from marquee.operators.clean import MIN_AMOUNT
 from marquee.plans import cleaning, jobs
 from marquee.schemas import CLEAN_MOVIES, RATING_DELIVERIES, conform
 from marquee.session import apply_recommended_conf, new_run_dir
@@ -264,6 +266,29 @@ def resolve_release_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     return resolve(raw.date_hits, titles)
 
 
+def audit_looked_up_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Release dates found by title, checked against the dates saved for the movies' ids."""
+    from marquee.operators.enrich import audit_dates
+    s = _stages(spark, data_dir)
+    undated = s.valid.where(F.col("release_date").isNull())
+    return audit_dates(s.kept.join(undated, "id", "left_semi"), read_raw(spark, data_dir).money_batches)
+
+
+def estimate_missing_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write estimates for movies dropped because their revenue is unknown, with the error on held-out ones beside them."""
+    from marquee.operators import estimates
+    raw = read_raw(spark, data_dir)
+    revenue = F.col("revenue")
+    movies = (_stages(spark, data_dir).patched
+              .where((F.col("budget") >= MIN_AMOUNT) & ((revenue >= MIN_AMOUNT) | (revenue == 0)))
+              .withColumn("revenue", F.when(revenue != 0, revenue)))
+    attributes = raw.movie_attributes.withColumn("id", ascii_digit_id("id"))
+    root = new_run_dir(spark, "revenue_estimates")
+    found = jobs.write_table(estimates.estimate_revenue(movies, attributes), f"{root}/estimates")
+    jobs.write_table(estimates.held_out_error(found), f"{root}/held_out_error")
+    return found
+
+
 def pending_date_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Undated titles with no answered lookup yet, with failed attempts."""
     from marquee.operators.enrich import pending_lookups
@@ -486,6 +511,17 @@ def movie_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.write_table(periods, f"{new_run_dir(spark, 'movie_history')}/history")
 
 
+def weekly_box_office(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Growth of every movie's known revenue per calendar week, ranked within the week."""
+    apply_recommended_conf(spark)
+    return history.weekly_box_office(read_table(spark, data_dir, "movies_raw"))
+
+
+def release_competition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Movies of the same genres released within a week of each movie, and its share of that market."""
+    return reports.release_competition(_star(spark, data_dir))
+
+
 def merge_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the table of master names for genres and companies; returns the written table."""
     return jobs.write_table(variants.master_names(_star(spark, data_dir)), f"{new_run_dir(spark, 'master_names')}/names")
