@@ -370,6 +370,22 @@ def country_revenue_share(star: Star) -> DataFrame:
                     F.try_divide(100 * F.col("total_revenue"), F.col("year_revenue")).alias("share_pct")))
 
 
+def movie_scorecard(star: Star) -> DataFrame:
+    """One row per movie: its money, rating and how many genres, companies, countries and languages it is linked to.
+
+    All joins and groupings are by movie, so a star laid out by movie
+    (:mod:`marquee.sources.bucketed`) is read without a shuffle.
+    """
+    out = star["fact_movies"].select("id", "title", "budget", "revenue").join(
+        star["dim_ratings"].select("id", "avg_rating", "total_ratings"), "id", "left")
+    counts = {"br_movie_genres": "num_genres", "br_movie_companies": "num_companies",
+              "br_movie_countries": "num_countries", "br_movie_languages": "num_languages"}
+    for bridge, name in counts.items():
+        links = star[bridge].groupBy("movie_id").agg(F.count(F.lit(1)).alias(name))
+        out = out.join(links, F.col("id") == F.col("movie_id"), "left").drop("movie_id")
+    return out.na.fill(0, list(counts.values()))
+
+
 def release_competition(star: Star, days: int = 7) -> DataFrame:
     """Each movie's rivals: the other movies that share a genre with it and came out within ``days`` of it.
 

@@ -20,6 +20,7 @@ from marquee.operators.clean import MIN_AMOUNT
 from marquee.plans import cleaning, jobs
 from marquee.schemas import CLEAN_MOVIES, RATING_DELIVERIES, conform
 from marquee.session import apply_recommended_conf, new_run_dir
+from marquee.sources.bucketed import write_by_movie
 from marquee.sources.tables import read_raw, read_table, table_path
 
 
@@ -517,6 +518,13 @@ def weekly_box_office(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.weekly_box_office(read_table(spark, data_dir, "movies_raw"))
 
 
+def movie_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lay the star out by movie and read one row per movie from it, without a shuffle."""
+    root = new_run_dir(spark, "by_movie")
+    prefix = root.rsplit("/", 1)[-1].replace("-", "_")
+    return reports.movie_scorecard(write_by_movie(_star(spark, data_dir), root, prefix))
+
+
 def release_competition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Movies of the same genres released within a week of each movie, and its share of that market."""
     return reports.release_competition(_star(spark, data_dir))

@@ -25,7 +25,7 @@ CHECKED = [
     "pending_date_lookups", "list_name_conflicts", "repair_language_names",
     "upsert_movies", "incremental_load", "incremental_genre_keys", "check_constraints",
     "quarantine_movie_rows", "language_performance", "company_year_trend", "profitability_by_budget_band", "daily_star_load",
-    "weekly_box_office", "release_competition", "audit_looked_up_dates",
+    "weekly_box_office", "movie_scorecard", "release_competition", "audit_looked_up_dates",
 ]
 
 #: Loading and export queries report the star's row counts after their round trip.

@@ -73,3 +73,13 @@ def test_window_check_flags_a_global_window_over_movies(spark, sf_dir):
     naive = fact.withColumn("n", F.row_number().over(Window.orderBy(F.desc("revenue"))))
     naive.write.format("noop").mode("overwrite").save()
     assert _unpartitioned_windows_have_aggregated_input(naive._jdf.queryExecution().executedPlan().toString())
+
+
+def test_joins_by_movie_need_no_shuffle(spark, sf_dir):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(catalog.movie_scorecard(spark, sf_dir))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert plan.count("SortMergeJoin") == 5 and "Exchange" not in plan, plan
