@@ -28,7 +28,7 @@ from marquee.llm.words import slices
 
 BLANK = "▁"  # stands for a space in pieces
 LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
-KNOWN_PARTS = 800_000  # parts and pairs that a worker remembers before it starts anew
+KNOWN_PARTS = 200_000  # parts and pairs that a worker remembers before it starts anew
 KNOWN_LENGTH = 32  # longer parts are not remembered; in texts without spaces a part is a whole line
 
 
