@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from marquee.operators.enrich import resolve_keys
 from marquee.plans.lookups import checkpointed_money_lookup
 from marquee.session import new_run_dir
+from marquee.sources.versioned import current_version
 
 
 def test_keys_are_asked_in_several_tasks(spark):
@@ -28,3 +29,16 @@ def test_a_run_stops_at_the_last_failure_allowed(spark):
     cache = checkpointed_money_lookup(spark.range(40), resolver, new_run_dir(spark, "money"), batch_size=4, max_failures=3)
     found = {r.status: r.n for r in cache.groupBy("status").agg(F.count_distinct("batch").alias("n")).collect()}
     assert found == {"ok": 1, "failed": 3}
+
+
+def test_jobs_do_not_grow_with_the_batches_and_no_batch_is_left_out(spark):
+    def resolver(batch, ids):
+        if batch in (6, 30):
+            raise ConnectionError
+        return pd.DataFrame({"id": ids, "budget": 1.0, "revenue": 2.0})
+
+    root = new_run_dir(spark, "money")
+    cache = checkpointed_money_lookup(spark.range(400), resolver, root, batch_size=4, max_failures=5)
+    found = {r.status: (r.rows, r.n) for r in cache.groupBy("status").agg(F.count("*").alias("rows"), F.count_distinct("id").alias("n")).collect()}
+    assert found == {"ok": (392, 392), "failed": (8, 8)}
+    assert current_version(spark, root) <= 7
