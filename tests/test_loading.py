@@ -211,6 +211,31 @@ def test_ratings_as_array_or_json_lines(spark):
         assert rows[3].ratings_summary is None
 
 
+def test_several_tasks_share_an_array_whose_lines_hold_whole_documents(spark):
+    import json
+    import os
+    import tempfile
+
+    from marquee.sources.files import read_ratings_json
+    docs = [{"movie_id": i, "ratings_summary": {"avg_rating": 3.5, "total_ratings": i}, "last_rated": None} for i in range(2000)]
+    by_line = "[\n" + "\n,".join(map(json.dumps, docs)) + "\n]\n"
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    # The last one was cut off on purpose: it is no array, and reads as one row without values.
+    for name, text in (("lines", by_line), ("indented", json.dumps(docs, indent=1)), ("cut", by_line[:-3])):
+        os.makedirs(f"{folder}/{name}")
+        with open(f"{folder}/{name}/ratings.json", "w", encoding="utf-8") as fh:
+            fh.write(text)
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        lines, indented, cut = [read_ratings_json(spark, f"{folder}/{name}") for name in ("lines", "indented", "cut")]
+        assert lines.rdd.getNumPartitions() > 5
+        assert sorted(lines.collect()) == sorted(indented.collect()) and lines.count() == 2000
+        assert [r.movie_id for r in cut.collect()] == [None]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+
+
 def test_standard_merge_text_for_a_bridge_and_a_dimension():
     bridge = merge_statement(STAR_SPECS["br_movie_genres"], "temp_br_movie_genres")
     assert bridge.startswith('MERGE INTO "br_movie_genres" t USING "temp_br_movie_genres" s ON ')
