@@ -1,6 +1,7 @@
 """Deduplication operators against plain versions of their definitions."""
 
 import hashlib
+import time
 from collections import defaultdict
 
 import numpy as np
@@ -53,6 +54,20 @@ def test_near_duplicates(spark, size, percent, block_docs):
         assert (rows[i].n_shingles, rows[i].component_id, rows[i].kept) == (len(sets[i]), label[i], label[i] == i)
 
 
+def test_near_duplicates_leave_no_shuffle_files(spark):
+    disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffles():
+        return {f for f in disk.getAllFiles().mkString("\n").split("\n") if "/shuffle_" in f}
+
+    before = shuffles()
+    near_duplicates(documents(spark), size=3, percent=85)
+    deadline = time.time() + 20  # files go shortly after their query
+    while shuffles() - before and time.time() < deadline:
+        time.sleep(0.2)
+    assert not shuffles() - before
+
+
 @pytest.mark.parametrize("percent", [80, 85, 90])
 def test_no_pair_within_the_distance_escapes_the_chunks(percent):
     distance, rng = allowed_distance(percent), np.random.default_rng(0)
