@@ -13,9 +13,9 @@ is encoded once for each worker.
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
 import ahocorasick
 import numpy as np
@@ -24,51 +24,54 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.llm.words import slices
+from marquee.llm.words import slices, text_buffer
 
 BLANK = "▁"  # stands for a space in pieces
 LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
-KNOWN_PARTS = 200_000  # parts and pairs that a worker remembers before it starts anew
+KNOWN_PARTS = 100_000  # parts that a worker remembers, besides as many that it forgets next
 KNOWN_LENGTH = 32  # longer parts are not remembered; in texts without spaces a part is a whole line
 
 
 class PieceModel(dict):
-    """Maps parts of text to their ids; made from the bytes of a model file."""
+    """Maps parts of text to their ids, packed as 32-bit integers; made from the bytes of a model file."""
 
     def __init__(self, model: bytes):
         super().__init__()
         library = sentencepiece.SentencePieceProcessor(model_proto=model)
-        names = [library.id_to_piece(i) for i in range(library.get_piece_size())]
-        self.bytes, self.text, self.ids, self.scores = {}, [], {}, {}
+        names = [library.id_to_piece(i).replace(BLANK, " ") for i in range(library.get_piece_size())]
+        self.bytes, self.ids, self.scores, texts = {}, {}, {}, []
         for i, name in enumerate(names):
             if library.is_byte(i):
                 self.bytes[int(name[3:5], 16)] = i
-                self.text.append(bytes([int(name[3:5], 16)]))
+                texts.append(bytes([int(name[3:5], 16)]))
             elif library.is_control(i) or library.is_unknown(i):
-                self.text.append(b"")
+                texts.append(b"")
             else:
                 self.ids[name], self.scores[name] = i, library.get_score(i)
-                self.text.append(name.replace(BLANK, " ").encode())
+                texts.append(name.encode())
+        self.texts = pa.array(texts, pa.large_binary())
+        self.older: dict[str, bytes] = {}  # parts that are forgotten next unless they come again
         self.library = library
         self.length = [len(name) for name in names]
         self.name = names
         self.automaton = ahocorasick.Automaton()
+        self.lefts: dict[int, dict[int, bool]] = {i: {} for i in self.ids.values()}
+        self.pairs = 0
         for name, i in self.ids.items():
-            self.automaton.add_word(name, i)
+            self.automaton.add_word(name, (i, len(name), self.lefts[i]))
         self.automaton.make_automaton()
-        self.pairs: dict[int, bool] = {}
-        if any(BLANK in name.lstrip(BLANK) for name in self.ids):
+        if any(" " in name.lstrip(" ") for name in self.ids):
             raise ValueError("a piece goes on after a space; texts cannot be cut at spaces")
         letter = re.compile(f"[{LETTERS}]")
         inner = {b for name in self.ids for a, b in zip(name, name[1:], strict=False) if letter.match(a) and not letter.match(b)}
         marks = "".join(re.escape(c) for c in ",.;:!?\"'()#*$%&<>|" if c not in inner)
-        self.parts = re.compile(f"\n|{BLANK}*[{LETTERS}]+(?=[{BLANK}\n{marks}]|$)|{BLANK}*[^{BLANK}\n]+|{BLANK}+").findall
+        self.parts = re.compile(f"\n| *[{LETTERS}]+(?=[ \n{marks}]|$)| *[^ \n]+| +").findall
         if any("\n" in name for name in self.ids):
             raise ValueError("a piece holds a line feed; texts cannot be cut there")
 
     def split(self, text: str) -> list[str]:
         """Parts of a text that are encoded on their own."""
-        return self.parts(BLANK + text.replace(" ", BLANK)) if text else []
+        return self.parts(" " + text.replace(BLANK, " ")) if text else []
 
     def _merged(self, text: str) -> list[str]:
         """Join the adjacent pair with the best score, leftmost first, until none is a piece."""
@@ -90,19 +93,30 @@ class PieceModel(dict):
         whole = "".join(both)
         # If the two make a piece, they would merge.
         found = (left < 0 or whole not in self.ids) and self._merged(whole) == both
-        if len(self.pairs) >= 2 * KNOWN_PARTS:
-            self.pairs.clear()
-        self.pairs[left << 20 | right] = found
+        if self.pairs >= 3 * KNOWN_PARTS:
+            for lefts in self.lefts.values():
+                lefts.clear()
+            self.pairs = 0
+        self.lefts[right][left] = found
+        self.pairs += 1
         return found
 
-    def __missing__(self, part: str) -> tuple[int, ...]:
+    def __missing__(self, part: str) -> bytes:
+        found = self.older.get(part) or self._ids(part)
+        if len(part) <= KNOWN_LENGTH:
+            if len(self) >= KNOWN_PARTS:
+                self.older = dict(self)
+                self.clear()
+            self[part] = found
+        return found
+
+    def _ids(self, part: str) -> bytes:
         last = [-1] * (len(part) + 1)
-        pairs, length = self.pairs, self.length
-        for end, i in self.automaton.iter(part):
+        for end, (i, length, lefts) in self.automaton.iter(part):
             end += 1
             if last[end] < 0:
-                left = last[end - length[i]]
-                apart = pairs.get(left << 20 | i)
+                left = last[end - length]
+                apart = lefts.get(left)
                 if apart or apart is None and self._stay_apart(left, i):
                     last[end] = i
         ids, at = [], len(part)
@@ -113,18 +127,19 @@ class PieceModel(dict):
             else:  # a character without a piece
                 at -= 1
                 ids += [self.bytes[b] for b in reversed(part[at].encode())]
-        found = tuple(reversed(ids))
-        if len(part) <= KNOWN_LENGTH:
-            if len(self) >= KNOWN_PARTS:
-                self.clear()
-            self[part] = found
-        return found
+        ids.reverse()
+        return array("i", ids).tobytes()
+
+    def packed(self, text: str) -> bytes:
+        """The ids of a text as 32-bit integers."""
+        return b"".join(map(self.__getitem__, self.split(text)))
 
     def encode(self, text: str) -> list[int]:
-        return list(chain.from_iterable(map(self.__getitem__, self.split(text))))
+        return array("i", self.packed(text)).tolist()
 
-    def decode(self, ids: list[int]) -> str:
-        return b"".join(map(self.text.__getitem__, ids)).removeprefix(b" ").decode("utf-8", "replace")
+    def decode(self, ids: list[int] | pa.Array) -> str:
+        data, _ = text_buffer(self.texts.take(pa.array(ids, pa.int32())))
+        return data.tobytes().removeprefix(b" ").decode("utf-8", "replace")
 
 
 @lru_cache(maxsize=2)
@@ -141,12 +156,12 @@ def read_model(path: str) -> bytes:
 def encode_pieces(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per input row: id and ``ids`` (array<int>) of the whole text; null counts as empty and has none."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = piece_model(model).encode
+        packed = piece_model(model).packed
         for part in (p for b in batches for p in slices(b, "text", 1 << 20)):
-            ids = [np.array(encode(t.as_py() or ""), np.int32) for t in part.column("text")]
-            offsets = np.cumsum([0, *map(len, ids)]).astype(np.int32)
-            yield pa.RecordBatch.from_arrays(
-                [part.column("id"), pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(ids)))], names=["id", "ids"])
+            ids = [packed(t.as_py() or "") for t in part.column("text")]
+            offsets = (np.cumsum([0, *map(len, ids)]) // 4).astype(np.int32)
+            values = pa.array(np.frombuffer(b"".join(ids), np.int32))
+            yield pa.RecordBatch.from_arrays([part.column("id"), pa.ListArray.from_arrays(pa.array(offsets), values)], names=["id", "ids"])
 
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     return texts.mapInArrow(run, f"id {texts.schema['id'].dataType.simpleString()}, ids array<int>").withColumnRenamed("id", id_col)
@@ -157,7 +172,12 @@ def decode_pieces(encoded: DataFrame, model: bytes, ids_col: str = "ids", text_c
     @F.arrow_udf("string")
     def decoded(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         decode = piece_model(model).decode
-        for part in parts:
-            yield pa.array([decode(ids.values.to_numpy(zero_copy_only=False).tolist()) if ids.is_valid else "" for ids in part], pa.string())
+
+        def texts(part: pa.Array) -> pa.Array:
+            # A few hundred at a time: as Python strings texts take up to four times their bytes.
+            some = (part.slice(at, 256) for at in range(0, len(part), 256))
+            return pa.chunked_array([pa.array([decode(i.values) if i.is_valid else "" for i in ids], pa.string()) for ids in some], pa.string()).combine_chunks()
+
+        return map(texts, parts)  # unlike a loop, this keeps no batch while the next one is read
 
     return encoded.withColumn(text_col, decoded(ids_col))

@@ -10,6 +10,7 @@ import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
+from marquee.llm import pieces
 from marquee.llm.packing import best_fit_decreasing, fewest_bins, pack
 from marquee.llm.pieces import PieceModel, decode_pieces, encode_pieces
 from marquee.llm.queries import tokenizer_file
@@ -69,6 +70,16 @@ def test_long_lines_without_spaces_are_not_remembered(model, library):
     assert len(own) < 10
 
 
+def test_parts_that_come_again_stay_remembered(model, library, monkeypatch):
+    monkeypatch.setattr(pieces, "KNOWN_PARTS", 10)
+    own, found = PieceModel(model), []
+    encode = own._ids
+    own._ids = lambda part: found.append(part) or encode(part)
+    for i in range(100):
+        assert own.encode(f"the {i}") == library.encode(f"the {i}")
+    assert found.count(" the") == 1 and len(own) + len(own.older) <= 20
+
+
 def packing_files():
     return tokenizer_file("byte_bpe_50k.tiktoken"), tokenizer_file("byte_bpe_50k.json")
 
