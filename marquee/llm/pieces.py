@@ -6,8 +6,8 @@ prefix holds the encodings of all of them.  An automaton finds the pieces that e
 each place; the right one is the piece that the last token of the prefix before it
 does not merge with.  The ids are read off backwards.
 
-Texts are cut where no piece of the model can reach across, and each distinct part
-is encoded once for each worker.
+Texts are cut where no piece of the model can reach across, and each worker
+remembers the parts that come again.
 """
 
 from __future__ import annotations
